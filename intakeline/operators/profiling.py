@@ -108,16 +108,19 @@ def cardinality_profile(df: DataFrame, columns: list[str] | None = None) -> Data
     )
 
 
-def approx_cardinality_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Distinct count per column from HyperLogLog++ sketches, NULL counted as one value.
+def approx_cardinality_profile(df: DataFrame, columns: list[str] | None = None, lg_config_k: int = 14) -> DataFrame:
+    """Distinct count per column from HLL sketches, NULL counted as one value.
 
-    One pass with fixed-size sketches per column; ``rsd`` is the sketch's relative
-    standard deviation, so 0.01 keeps estimates well inside 5%.
+    One pass with one fixed-size sketch per column (2^lg_config_k buckets,
+    merged across tasks); lg_config_k = 14 has a relative standard error near
+    0.8%, keeping estimates well inside 5%.  Each sketch is one binary buffer,
+    so wide tables stay cheap to aggregate.
     """
     names = list(columns) if columns is not None else df.columns
     aggs = []
     for i, name in enumerate(names):
-        aggs.append(F.approx_count_distinct(col(name), rsd).alias(f"d_{i}"))
+        sketch = F.hll_sketch_agg(col(name).cast("string"), lg_config_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"d_{i}"))
         aggs.append(F.max(col(name).isNull().cast("int")).alias(f"n_{i}"))
     wide = df.agg(*aggs)
     pairs = F.explode(

@@ -48,6 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
+        if folder.startswith("file:"):
+            folder = "/" + folder[len("file:"):].lstrip("/")
         return folder.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")

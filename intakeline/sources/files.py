@@ -10,6 +10,7 @@ the earlier file and a retried task writes the same bytes again.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -20,11 +21,29 @@ from pyspark.sql import functions as F
 WRITE_RESULT_SCHEMA = "file_name string, path string, n_bytes bigint"
 
 
+_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
+
+
+def local_path(folder: str) -> str | None:
+    """The local path of ``folder`` when it is on the local file system, else None."""
+    if folder.startswith("file:"):
+        rest = folder[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return None if _SCHEME.match(folder) else folder
+
+
+def _filesystem(folder: str):
+    from pyarrow import fs
+
+    path = local_path(folder)
+    if path is not None:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(folder)
+
+
 def _write_batches(folder: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        filesystem, base = _filesystem(folder)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             names, paths, sizes = [], [], []
@@ -36,7 +55,7 @@ def _write_batches(folder: str):
                     out.write(data)
                 filesystem.move(temporary, final)
                 names.append(name)
-                paths.append(final if "://" not in folder else f"{folder.rstrip('/')}/{name}")
+                paths.append(f"{folder.rstrip('/')}/{name}")
                 sizes.append(len(data))
             yield pd.DataFrame({"file_name": names, "path": paths, "n_bytes": pd.Series(sizes, dtype="int64")})
 

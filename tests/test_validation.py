@@ -27,3 +27,57 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql(spark, tables, name):
     assert_same(getattr(validation, name)(spark, tables), tables, sql_text(name))
+
+
+def test_approx_cardinality_within_five_percent(spark, tables):
+    exact = {r["column_name"]: r["n_distinct"] for r in validation.cardinality_profile(spark, tables).collect()}
+    approx = {r["column_name"]: r["n_distinct_approx"] for r in validation.approx_cardinality_profile(spark, tables).collect()}
+    assert set(exact) == set(approx)
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= 0.05 * n, (name, n, approx[name])
+
+
+def test_verdicts_keep_exactly_thirty_percent(spark):
+    from intakeline.contract import default_contract
+    from intakeline.operators import profiling
+
+    rows = [("a" if i < 7 else None, None if i < 3 else "x", None) for i in range(10)]
+    df = spark.createDataFrame(rows, "state string, tags string, `a.b` string")
+    v = {r["column_name"]: r for r in profiling.column_verdicts(df, default_contract(), df.columns).collect()}
+    assert v["state"]["verdict"] == "keep" and v["state"]["missing_percentage"] == 30.0
+    assert v["tags"]["verdict"] == "keep"
+    assert v["a.b"]["verdict"] == "too_sparse" and v["a.b"]["missing_row"] == 10
+
+
+def test_empty_table_has_null_percentages(spark):
+    from intakeline.contract import default_contract
+    from intakeline.operators import profiling
+
+    df = spark.createDataFrame([], "state string, issue string")
+    rows = profiling.column_verdicts(df, default_contract(), df.columns).collect()
+    assert all(r["missing_percentage"] is None and r["verdict"] == "keep" and r["total_row"] == 0 for r in rows)
+
+
+def test_run_validation_refuses_before_writing(spark, scratch):
+    import os
+
+    from intakeline.contract import default_contract
+
+    # Made-up rows: the required issue column is mostly NULL.
+    df = spark.createDataFrame([(str(i), None if i < 4 else "x") for i in range(10)], "complaint_id string, issue string")
+    with pytest.raises(validation.ValidationError):
+        validation.validate_store(df, default_contract(), scratch)
+    assert not os.path.exists(f"{scratch}/rejected_data") and not os.path.exists(f"{scratch}/accepted_data")
+
+
+def test_run_validation_writes_both_sets_once(spark, sf001, scratch):
+    report = validation.run_validation(spark, sf001, output_folder=scratch)
+    assert_same(report, sf001, sql_text("run_validation"))
+    rejected = spark.read.parquet(f"{scratch}/rejected_data")
+    accepted = spark.read.parquet(f"{scratch}/accepted_data")
+    n = spark.read.parquet(f"{sf001}/complaint_records.parquet").count()
+    assert rejected.count() == n == accepted.count()
+    assert "complaint_id" in rejected.columns and "complaint_id" not in accepted.columns
+    assert set(rejected.columns) - {"error_msg"} | set(accepted.columns) == {r["column_name"] for r in report.collect()}
+    with pytest.raises(Exception):
+        validation.run_validation(spark, sf001, output_folder=scratch)
