@@ -34,6 +34,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,21 +107,39 @@ def feature_stages(modes: dict[str, str | None], labels: list[list[str]]) -> lis
     ]
 
 
+# Input columns the stages read; training rows are narrowed to these before caching.
+INPUT_COLUMNS = ["date_received", "date_sent_to_company", *CATEGORY_FEATURES, "issue"]
+
+
+def _fit(df: DataFrame, with_classifier: bool, reg_param: float, max_iter: int) -> PipelineModel:
+    train = fx.training_rows(df).select(*INPUT_COLUMNS, fx.indexed_label().alias(LABEL))
+    # Every stage fit reads the training rows again; keep the narrow projection
+    # (spilling to disk when large) instead of rescanning and reparsing the store.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        modes = fx.fit_modes(train)
+        labels = category_labels(fx.category_index(train, modes))
+        stages = feature_stages(modes, labels)
+        if with_classifier:
+            stages.append(LogisticRegression(featuresCol=SCALED, labelCol=LABEL, regParam=reg_param, maxIter=max_iter))
+        return Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
+
+
 def fit_features(df: DataFrame) -> PipelineModel:
     """Fit the feature stages (no classifier) on the training rows of ``df``."""
-    train = fx.training_rows(df)
-    modes = fx.fit_modes(train)
-    labels = category_labels(fx.category_index(train, modes))
-    return Pipeline(stages=feature_stages(modes, labels)).fit(train)
+    return _fit(df, False, 0.0, 0)
 
 
 def fit_classifier(df: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
     """Fit feature stages and logistic regression on the training rows of ``df``."""
-    train = fx.training_rows(df).withColumn(LABEL, fx.indexed_label())
-    modes = fx.fit_modes(train)
-    labels = category_labels(fx.category_index(train, modes))
-    lr = LogisticRegression(featuresCol=SCALED, labelCol=LABEL, regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=feature_stages(modes, labels) + [lr]).fit(train)
+    return _fit(df, True, reg_param, max_iter)
+
+
+def feature_part(model: PipelineModel) -> PipelineModel:
+    """The feature stages of a fitted classifier pipeline (everything but the classifier)."""
+    return PipelineModel(stages=model.stages[:-1])
 
 
 def probability_yes(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from intakeline.contract import KEY
 from intakeline.operators import features as fx
 from intakeline.operators import model as mx
 from intakeline.plans.common import contract, store
-from intakeline.session import run_folder
+from intakeline.session import run_folder, shared_folder
 from intakeline.sources.tables import PENDING_COMPLAINTS, read_table
 
 ROW_ID = fx.ROW_ID
@@ -46,9 +49,32 @@ def scored_test_rows(model: PipelineModel, df: DataFrame) -> DataFrame:
     return mx.probability_yes(model, test, [*ROW_ID, "label"])
 
 
+def model_location(spark: SparkSession, folder: str) -> str:
+    """Where the model of the store in ``folder`` is saved: keyed by the store's files and state.
+
+    The key changes when files are added or rows are appended, so a saved model
+    is only reused for the store it was trained on.
+    """
+    df = store(spark, folder)
+    state = df.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").cast("string").alias("last")).first()
+    key = hashlib.sha1(json.dumps([sorted(df.inputFiles()), state["n"], state["last"]]).encode()).hexdigest()[:20]
+    return f"{shared_folder(spark)}/models/dispute/{key}"
+
+
+def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The saved model of the store, trained and saved first when there is none."""
+    path = model_location(spark, folder)
+    try:
+        return PipelineModel.load(path)
+    except Exception as err:  # no model saved for this store state yet
+        if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) and "FileNotFound" not in str(err):
+            raise
+    return train_and_save(store(spark, folder), path)
+
+
 def train_classifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Train on the store's training rows, save the model with its feature stages, score held-out rows."""
-    base = model_dir or f"{run_folder(spark, 'model')}/dispute_model"
+    base = model_dir or model_location(spark, folder)
     df = store(spark, folder)
     model = train_and_save(df, base)
     return scored_test_rows(model, df)
@@ -71,10 +97,12 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def evaluate_classifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Ranking and labelling quality of the saved model on held-out store rows."""
-    base = model_dir or f"{run_folder(spark, 'model')}/dispute_model"
-    df = store(spark, folder)
-    model = train_and_save(df, base)
-    return evaluate(scored_test_rows(model, df).cache())
+    model = PipelineModel.load(model_dir) if model_dir else saved_model(spark, folder)
+    scored = scored_test_rows(model, store(spark, folder)).persist()
+    try:
+        return evaluate(scored)
+    finally:
+        scored.unpersist()
 
 
 def check_prediction_columns(pending: DataFrame, required: list[str]) -> None:
@@ -94,10 +122,7 @@ def predict_labels(spark: SparkSession, folder: str, output: str | None = None,
     base = output or run_folder(spark, "predictions")
     pending = read_table(spark, folder, PENDING_COMPLAINTS)
     check_prediction_columns(pending, contract(spark, folder).required_for_prediction)
-    model_path = model_dir or f"{base}/dispute_model"
-    if model_dir is None:
-        train_and_save(store(spark, folder), model_path)
-    model = PipelineModel.load(model_path)
+    model = PipelineModel.load(model_dir) if model_dir else saved_model(spark, folder)
     score(model, pending).write.mode("errorifexists").parquet(f"{base}/scored")
     return spark.read.parquet(f"{base}/scored")
 
@@ -106,7 +131,7 @@ def build_feature_table(spark: SparkSession, folder: str, output: str | None = N
     """Model-ready table of labelled store rows; the fitted feature stages are saved beside it."""
     base = output or run_folder(spark, "features")
     df = store(spark, folder)
-    fitted = mx.fit_features(df)
+    fitted = mx.feature_part(saved_model(spark, folder))
     fitted.write().overwrite().save(f"{base}/feature_stages")
     labelled = df.where(fx.is_labelled())
     t = fitted.transform(labelled)
@@ -126,5 +151,5 @@ def build_feature_table(spark: SparkSession, folder: str, output: str | None = N
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The assembled feature vector of every store row (one-hot, days, issue tf-idf) and its size."""
     df = store(spark, folder)
-    t = mx.fit_features(df).transform(df)
+    t = mx.feature_part(saved_model(spark, folder)).transform(df)
     return t.select(*ROW_ID, F.col(mx.FEATURES).alias("features"), F.size(vector_to_array(mx.FEATURES)).alias("n_features"))

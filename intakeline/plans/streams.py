@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeline.plans.common import contract, store
-from intakeline.plans.model import check_prediction_columns, train_and_save
+from intakeline.plans.model import check_prediction_columns, saved_model
 from intakeline.session import run_folder
 from intakeline.sources.streams import table_stream
 from intakeline.sources.tables import API_RESPONSES, COMPLAINT_RECORDS, LANDING_FILES, PENDING_COMPLAINTS, read_table
@@ -45,10 +45,7 @@ def stream_score_complaints(spark: SparkSession, folder: str, work: str | None =
     """Score queued complaints in a stream with the saved model; each is scored once."""
     base = work or run_folder(spark, "score_stream")
     check_prediction_columns(read_table(spark, folder, PENDING_COMPLAINTS), contract(spark, folder).required_for_prediction)
-    model_path = model_dir or f"{base}/dispute_model"
-    if model_dir is None:
-        train_and_save(store(spark, folder), model_path)
-    model = PipelineModel.load(model_path)
+    model = PipelineModel.load(model_dir) if model_dir else saved_model(spark, folder)
     q = jobs.score_stream(table_stream(spark, folder, PENDING_COMPLAINTS), model, f"{base}/scored", f"{base}/checkpoint")
     jobs.run_to_end(q)
     return spark.read.parquet(f"{base}/scored")
