@@ -144,3 +144,47 @@ def verdict_drift(df: DataFrame, group, group_name: str, columns: list[str], con
         .where(F.col("month_verdict") != F.col("overall_verdict"))
         .select(group_name, "column_name", "overall_verdict", "month_verdict", "month_missing_percentage")
     )
+
+
+# Curly single quotes folded to the ASCII apostrophe when comparing category spellings.
+APOSTROPHES = "‘’"
+
+
+def normalised_text(value) -> object:
+    """Case-folded text with runs of white space (no-break space included) as one space,
+    trimmed, and curly apostrophes as ASCII ones: the key under which spellings collide."""
+    spaced = F.regexp_replace(value, "[\\s\\u00A0]+", " ")
+    return F.lower(F.translate(F.trim(spaced), APOSTROPHES, "''"))
+
+
+def category_variants(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Values of each column that are distinct as written but equal once normalised.
+
+    Counts are combined per (column, value) map-side first; the collision check
+    then runs on the small table of distinct values.
+    """
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns])).alias("p")
+    ).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    keyed = counts.withColumn("normalised_value", normalised_text(F.col("value")))
+    groups = keyed.groupBy("column_name", "normalised_value").agg(F.count(F.lit(1)).cast("bigint").alias("n_variants"))
+    return (
+        keyed.join(groups.where(F.col("n_variants") >= 2), ["column_name", "normalised_value"])
+        .select("column_name", "normalised_value", "value", "n_rows", "n_variants")
+    )
+
+
+def dispute_rate_by(df: DataFrame, group: str) -> DataFrame:
+    """Labelled rows, disputed rows and the dispute rate per value of ``group`` (NULL is one group)."""
+    labelled = df.where(F.coalesce(F.col("consumer_disputed").isin(list(LABELS)), F.lit(False)))
+    per_group = labelled.groupBy(col(group).alias(group)).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_labelled"),
+        F.count(F.when(F.col("consumer_disputed") == LABELS[1], F.lit(1))).cast("bigint").alias("n_disputed"),
+    )
+    total = F.sum("n_labelled").over(Window.partitionBy())
+    return per_group.select(
+        group, "n_labelled", "n_disputed",
+        (F.col("n_disputed").cast("double") / F.col("n_labelled")).alias("dispute_rate"),
+        (F.col("n_labelled").cast("double") / total).alias("share_of_labelled"),
+    )

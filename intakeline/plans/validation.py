@@ -182,3 +182,21 @@ def run_validation(spark: SparkSession, folder: str, output_folder: str | None =
     )
 
 
+
+
+# Text columns whose values act as categories.
+VARIANT_COLUMNS = [
+    "product", "company", "state", "company_response", "consumer_consent_provided",
+    "submitted_via", "timely", "consumer_disputed",
+]
+
+
+def category_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Category spellings that differ only in case, spacing or apostrophes: cleaning rules to write
+    before indexing, since each spelling otherwise becomes its own category."""
+    return quality.category_variants(store(spark, folder), VARIANT_COLUMNS)
+
+
+def dispute_rate_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispute rate of labelled complaints per company, and each company's share of the labels."""
+    return quality.dispute_rate_by(store(spark, folder), "company")

@@ -21,6 +21,8 @@ QUERIES = [
     "unparseable_dates",
     "category_frequencies",
     "label_balance",
+    "category_variants",
+    "dispute_rate_by_company",
 ]
 
 
