@@ -47,9 +47,19 @@ def as_store_rows(records: DataFrame, source_file, loaded_at) -> DataFrame:
     )
 
 
+def by_month_files(rows: DataFrame) -> DataFrame:
+    """Rows arranged for a write partitioned by received month.
+
+    The rebalance hint lets adaptive execution cut each month into files of the
+    advisory size: a busy month is split over several tasks and quiet months
+    are merged, instead of every input task writing a small file per month.
+    """
+    return rows.hint("rebalance", "received_month")
+
+
 def append_to_store(rows: DataFrame, store_path: str) -> None:
     """Append store rows under ``store_path`` partitioned by received month."""
-    rows.write.mode("append").partitionBy("received_month").parquet(store_path)
+    by_month_files(rows).write.mode("append").partitionBy("received_month").parquet(store_path)
 
 
 def latest_batch_files(responses: DataFrame) -> DataFrame:

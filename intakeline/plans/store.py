@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeline.operators import store as ops
+from intakeline.operators.appending import by_month_files
 from intakeline.plans.common import store
 from intakeline.session import run_folder
 
@@ -43,12 +44,13 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def partition_store_by_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rewrite the store partitioned by received month and report each partition.
 
-    Spark sorts each task's rows by month while writing, so a task keeps one
-    file open at a time and no shuffle is needed.  The report is read back from
+    One shuffle arranges rows by month with the rebalance hint, so adaptive
+    execution writes files of the advisory size: a busy month is split over
+    several tasks and small months are merged.  The report is read back from
     the written store.
     """
     target = output or f"{run_folder(spark, 'store_by_month')}/complaints"
     by_month = ops.with_received_month(store(spark, folder))
-    by_month.write.mode("errorifexists").partitionBy("received_month").parquet(target)
+    by_month_files(by_month).write.mode("errorifexists").partitionBy("received_month").parquet(target)
     # Read back with the written schema so month names are never re-typed by inference.
     return ops.month_summary(spark.read.schema(by_month.schema).parquet(target))
