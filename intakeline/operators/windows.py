@@ -92,12 +92,13 @@ def calendar_windows(checked: DataFrame, key: str = "request_id") -> DataFrame:
     )
 
 
-def calendar_windows_as_originally_cut(checked: DataFrame, key: str = "request_id") -> DataFrame:
-    """Windows exactly as the original loader cut them.
+def period_end_windows(checked: DataFrame, key: str = "request_id") -> DataFrame:
+    """Windows cut at period ends only, the cut of loads made before windows began at ``from``.
 
     Boundaries are the period ends inside [from, to], both ends included, plus
     ``to`` when it is not one; ``from`` itself is not added, so the days before
-    the first period end are skipped (``skipped_days``).  A range of 'whole'
+    the first period end are skipped (``skipped_days``), which lets a store's
+    older loads be audited against the days they never asked for.  A range of 'whole'
     size keeps both ends.
     """
     ok = checked.where(F.col("status") == "ok")

@@ -31,9 +31,9 @@ def calendar_windows(spark: SparkSession, folder: str) -> DataFrame:
     return windows.calendar_windows(_checked(spark, folder))
 
 
-def calendar_windows_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch windows cut the original way, reporting the leading days it skips."""
-    return windows.calendar_windows_as_originally_cut(_checked(spark, folder))
+def period_end_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch windows cut at period ends only, reporting the leading days that cut skips."""
+    return windows.period_end_windows(_checked(spark, folder))
 
 
 def build_fetch_tasks(

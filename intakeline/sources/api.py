@@ -64,7 +64,7 @@ def is_good_answer(status: int | None, body: str | None) -> bool:
 
 
 def wait_hint(body: str | None) -> float | None:
-    """First run of digits in the body plus two seconds, as the original loader read it."""
+    """First run of digits in the body plus two seconds: the wait a throttling body asks for."""
     if not body:
         return None
     match = _DIGITS.search(body)

@@ -61,8 +61,8 @@ def test_windows_start_at_from_date(checked):
     assert 8 not in b and 9 not in b and 10 not in b
 
 
-def test_original_windows_skip_leading_days(checked):
-    rows = windows.calendar_windows_as_originally_cut(checked).collect()
+def test_period_end_windows_skip_leading_days(checked):
+    rows = windows.period_end_windows(checked).collect()
     b = _bounds(rows)
     skipped = {r["request_id"]: r["skipped_days"] for r in rows}
     assert b[2] == [D(2023, 1, 8), D(2023, 1, 10)] and skipped[2] == 6
