@@ -23,9 +23,18 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Standard JSON only: Spark's reader would otherwise accept single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_elements(text: Column | str) -> Column:
-    """``array<variant>`` of the elements when ``text`` is a JSON array, else NULL."""
-    return F.from_json(_as_col(text), "array<variant>")
+    """``array<variant>`` of the elements when ``text`` is a JSON array, else NULL.
+
+    The parser stops after the array, so text must also end with the closing
+    bracket (white space aside); anything after it makes the text unreadable.
+    """
+    text = _as_col(text)
+    return F.when(text.rlike(r"\][ \t\r\n]*$"), F.from_json(text, "array<variant>", STRICT_JSON))
 
 
 def is_object(element: Column) -> Column:

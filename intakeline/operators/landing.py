@@ -36,7 +36,8 @@ def read_records(landing: DataFrame, keep: list[str] | None = None) -> DataFrame
 def corrupt_files(landing: DataFrame) -> DataFrame:
     """Unreadable files with a reason: 'unparseable', 'not_array' or 'bad_element'."""
     p = parsed(landing).where(~F.col("readable"))
-    valid_json = F.call_function("try_parse_json", F.col("content")).isNotNull()
+    # Wrapped in brackets, text after a complete value makes the whole text invalid.
+    valid_json = F.call_function("try_parse_json", F.concat(F.lit("["), F.col("content"), F.lit("]"))).isNotNull()
     reason = (
         F.when(F.col("elements").isNotNull(), F.lit("bad_element"))
         .when(valid_json, F.lit("not_array"))

@@ -99,3 +99,16 @@ def test_waits_follow_hints_and_are_capped():
     fetch = api._fetcher("r", 2, 1.0, 60.0, {}, lambda url, t, h: (503, "busy", 3.0), waits.append)
     next(fetch(iter([frame])))
     assert waits == [3.0]
+
+
+def test_lenient_json_is_not_a_good_answer(spark):
+    from intakeline.operators import landing
+
+    # Made-up bodies that Spark's default JSON reader would accept.
+    bodies = ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}] trailing', '[{"a": 1}]\n', " \n [ ] \n"]
+    df = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id bigint, status int, body string")
+    good = {r["body"]: r["good"] for r in responses.classified(df).collect()}
+    assert good == {bodies[0]: False, bodies[1]: False, bodies[2]: False, bodies[3]: True, bodies[4]: True}
+    files = spark.createDataFrame([(i, f"f{i}", None, b) for i, b in enumerate(bodies)], "file_id bigint, file_name string, written_at timestamp, content string")
+    reasons = {r["file_id"]: r["reason"] for r in landing.corrupt_files(files).collect()}
+    assert reasons == {0: "unparseable", 1: "unparseable", 2: "unparseable"}
