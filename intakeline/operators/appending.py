@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from intakeline.contract import KEY, RECORD_FIELDS
 from intakeline.functions.dates import received_month
-from intakeline.functions.json_records import json_elements, source_record_of
+from intakeline.functions.json_records import source_record_of
 from intakeline.operators.responses import classified
 
 
@@ -70,8 +70,8 @@ def latest_batch_files(responses: DataFrame) -> DataFrame:
     null so all-NULL columns survive, and a batch without records gets ``[]``.
     """
     good = classified(responses).where("good")
-    latest = good.groupBy("batch_name").agg(F.max_by("body", F.struct("fetched_at", "response_id")).alias("body"))
-    elements = json_elements("body")
+    latest = good.groupBy("batch_name").agg(F.max_by("elements", F.struct("fetched_at", "response_id")).alias("elements"))
+    elements = F.col("elements")
     records = F.transform(F.filter(elements, lambda e: source_record_of(e).isNotNull()), source_record_of)
     content = F.to_json(records, {"ignoreNullFields": "false"})
     return latest.select(F.concat(F.col("batch_name"), F.lit(".json")).alias("file_name"), content.alias("content"))

@@ -119,7 +119,9 @@ def approx_cardinality_profile(df: DataFrame, columns: list[str] | None = None,
     names = list(columns) if columns is not None else df.columns
     aggs = []
     for i, name in enumerate(names):
-        sketch = F.hll_sketch_agg(col(name).cast("string"), lg_config_k)
+        # The sketch skips empty strings; a fixed prefix keeps '' a countable value
+        # and leaves distinct values distinct.
+        sketch = F.hll_sketch_agg(F.concat(F.lit("v"), col(name).cast("string")), lg_config_k)
         aggs.append(F.hll_sketch_estimate(sketch).alias(f"d_{i}"))
         aggs.append(F.max(col(name).isNull().cast("int")).alias(f"n_{i}"))
     wide = df.agg(*aggs)

@@ -23,7 +23,13 @@ ATTEMPT_LIMIT = 6
 
 
 def classified(responses: DataFrame) -> DataFrame:
-    """Add ``elements`` (parsed body), ``good`` and ``n_records`` to each answer."""
+    """Add ``elements`` (parsed body), ``good`` and ``n_records`` to each answer.
+
+    Already classified answers are returned as they are, so a job can parse its
+    answers once, persist them, and hand them to several operators.
+    """
+    if {"elements", "good", "n_records"} <= set(responses.columns):
+        return responses
     parsed = responses.withColumn("elements", json_elements("body"))
     good = (
         F.coalesce(F.col("status").between(200, 299), F.lit(False))

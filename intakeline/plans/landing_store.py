@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,15 @@ def ingest(
         return spark.createDataFrame([], columns)
 
     in_range = responses_df.where((F.col("window_start") >= F.lit(from_date)) & (F.col("window_end") <= F.lit(to_date)))
+    # Parse every body once; the quarantine, landing files, records and ledger read the parsed copy.
+    in_range = responses.classified(in_range).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, store_path, run_id)
+    finally:
+        in_range.unpersist()
+
+
+def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, store_path, run_id) -> DataFrame:
     responses.quarantine(in_range).write.mode("append").parquet(f"{work}/quarantine")
     written = files.write_named_files(appending.latest_batch_files(in_range), f"{work}/landing")
     written.write.mode("append").parquet(f"{work}/landing_manifest")

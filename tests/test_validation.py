@@ -83,3 +83,66 @@ def test_run_validation_writes_both_sets_once(spark, sf001, scratch):
     assert set(rejected.columns) - {"error_msg"} | set(accepted.columns) == {r["column_name"] for r in report.collect()}
     with pytest.raises(Exception):
         validation.run_validation(spark, sf001, output_folder=scratch)
+
+
+def _ten_rows(spark, drop=(), rename=None):
+    from intakeline.contract import RECORD_FIELDS
+
+    # Made-up complaint rows for validation edge cases.
+    rows = [tuple(f"{name}-{i}" for name in RECORD_FIELDS) for i in range(10)]
+    df = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in RECORD_FIELDS))
+    for name in drop:
+        df = df.drop(name)
+    if rename:
+        df = df.withColumnRenamed(*rename)
+    return df
+
+
+def test_absent_unwanted_column_is_skipped(spark, scratch):
+    from intakeline.contract import default_contract
+
+    df = _ten_rows(spark, drop=["sub_product"])
+    report = validation.validate_store(df, default_contract(), scratch).collect()
+    assert "sub_product" not in {r["column_name"] for r in report}
+    assert spark.read.parquet(f"{scratch}/rejected_data").count() == 10
+    assert "sub_product" not in spark.read.parquet(f"{scratch}/rejected_data").columns
+
+
+def test_required_names_match_case_sensitively(spark, scratch):
+    import os
+
+    from intakeline.contract import default_contract
+
+    df = _ten_rows(spark, rename=("issue", "Issue"))
+    with pytest.raises(validation.ValidationError, match="issue: absent"):
+        validation.validate_store(df, default_contract(), scratch)
+    assert not os.listdir(scratch)
+
+
+def test_empty_text_and_na_are_values_and_all_null_is_one_value(spark):
+    from intakeline.operators import profiling
+
+    # Made-up values: '' and 'N/A' are present values; an all-NULL column has one distinct value.
+    df = spark.createDataFrame([("", None, "x"), ("N/A", None, "y")], "a string, b string, `two words` string")
+    missing = {r["column_name"]: r for r in profiling.missing_report(df).collect()}
+    assert missing["a"]["missing_row"] == 0 and missing["b"]["missing_percentage"] == 100.0
+    card = {r["column_name"]: r["n_distinct"] for r in profiling.cardinality_profile(df).collect()}
+    assert card == {"a": 2, "b": 1, "two words": 2}
+    approx = {r["column_name"]: r["n_distinct_approx"] for r in profiling.approx_cardinality_profile(df).collect()}
+    assert approx == {"a": 2.0, "b": 1.0, "two words": 2.0}
+
+
+def test_require_columns_reports_each_status(spark):
+    from intakeline.contract import default_contract
+    from intakeline.operators import profiling, quality
+
+    rows = [(None if i < 4 else "x", "y") for i in range(10)]
+    df = spark.createDataFrame(rows, "issue string, company_response string")
+    c = default_contract()
+    verdicts = profiling.column_verdicts(df, c, df.columns)
+    status = {r["column_name"]: (r["status"], r["ok"]) for r in quality.require_columns(df, verdicts, c).collect()}
+    assert status["issue"] == ("too_sparse", False)
+    assert status["company_response"] == ("present", False)
+    assert status["submitted_via"] == ("absent", False)
+    predict = {r["column_name"] for r in quality.require_columns(df, verdicts, c, mode="predict").collect()}
+    assert "consumer_disputed" not in predict
