@@ -84,3 +84,41 @@ def test_assembled_vector_size(spark, sf0001):
     sizes = {r["n_features"] for r in out.select("n_features").distinct().collect()}
     assert len(sizes) == 1
     assert out.where(F.col("features").isNull()).count() == 0
+
+
+def test_pipeline_vectors_equal_long_form_features(spark, sf001):
+    """The classifier's assembled and scaled vectors hold exactly the long-form feature values."""
+    from pyspark.ml.functions import vector_to_array
+
+    from intakeline.contract import CATEGORY_FEATURES
+    from intakeline.operators import model as mx
+    from intakeline.plans import features
+
+    df = spark.read.parquet(f"{sf001}/complaint_records.parquet")
+    fitted = mx.fit_features(df)
+    vocabulary = fitted.stages[5].vocabulary
+    key = ["complaint_id", "source_file", "loaded_at"]
+    vectors = fitted.transform(df).select(
+        *key, vector_to_array(mx.FEATURES).alias("v"), vector_to_array(mx.SCALED).alias("s")
+    ).dropDuplicates(key)
+    index = features.index_categories(spark, sf001).where("value IS NOT NULL").collect()
+    sizes = {c: sum(1 for r in index if r["column_name"] == c) for c in CATEGORY_FEATURES}
+    names = []
+    for c in CATEGORY_FEATURES:
+        by_slot = {r["category_index"]: r["value"] for r in index if r["column_name"] == c}
+        names += [f"{c}={by_slot[i]}" for i in range(sizes[c])]
+    names += ["im_diff_in_days"] + [f"issue:{t}" for t in vocabulary]
+    long = {}
+    for r in features.scale_features(spark, sf001).collect():
+        long.setdefault((r["complaint_id"], r["source_file"], r["loaded_at"]), {})[r["feature"]] = (r["value"], r["scaled"])
+    checked = 0
+    for row in vectors.collect():
+        want = long.get((row["complaint_id"], row["source_file"], row["loaded_at"]), {})
+        assert len(row["v"]) == len(names)
+        got = {names[i]: (x, row["s"][i]) for i, x in enumerate(row["v"]) if x != 0.0}
+        assert set(got) == set(want)
+        for name, (value, scaled) in want.items():
+            assert got[name][0] == pytest.approx(value, rel=1e-9, abs=1e-12)
+            assert got[name][1] == pytest.approx(scaled, rel=1e-6, abs=1e-9)
+        checked += 1
+    assert checked > 0
