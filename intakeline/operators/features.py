@@ -146,15 +146,36 @@ def fit_idf(train: DataFrame) -> tuple[DataFrame, int]:
     return df_counts.withColumn("idf", idf), n
 
 
+def token_counts(toks: Column) -> Column:
+    """``array<struct<term, tf>>``: each distinct token of the array with its number of occurrences.
+
+    The tokens are sorted and each run of equal tokens is one term, so a text of
+    k tokens costs O(k log k) inside its row, whatever its length.
+    """
+    ordered = F.array_sort(toks)
+    n = F.size(ordered)
+    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(
+        positions, lambda i: (i == 1) | (F.element_at(ordered, i) != F.element_at(ordered, F.greatest(i - 1, F.lit(1))))
+    )
+    return F.transform(
+        starts,
+        lambda start, j: F.struct(
+            F.element_at(ordered, start).alias("term"),
+            (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - start).alias("tf"),
+        ),
+    )
+
+
 def term_counts(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per row and distinct token: tf = occurrences of the token in the row.
 
-    Counting is per row in arrays, so copies of a row stay separate rows; it is
-    quadratic in a row's token count, which is small for issue texts.
+    Counting happens inside each row, so copies of a row stay separate rows and
+    no shuffle is needed.
     """
-    toks = tokens()
-    per_term = F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).alias("tf")))
-    return df.select(*keep, F.explode(per_term).alias("t")).select(*keep, "t.term", F.col("t.tf").cast("double").alias("tf"))
+    return df.select(*keep, F.explode(token_counts(tokens())).alias("t")).select(
+        *keep, "t.term", F.col("t.tf").cast("double").alias("tf")
+    )
 
 
 def tfidf_long(df: DataFrame, idf: DataFrame) -> DataFrame:
