@@ -51,7 +51,7 @@ def append_store(spark: SparkSession, folder: str, store_path: str | None = None
     batch = landing.read_records(read_table(spark, folder, LANDING_FILES), keep=["written_at"])
     best = appending.first_versions(batch, ["written_at", "file_id", "position"], ["file_name"])
     new = appending.not_yet_stored(best, store(spark, folder))
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    loaded_at = dt.datetime.now(dt.timezone.utc)
     rows = appending.as_store_rows(new, F.col("file_name"), F.lit(loaded_at).cast("timestamp"))
     appending.append_to_store(rows, target)
     back = spark.read.schema(rows.schema).parquet(target).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp"))
@@ -115,7 +115,7 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
     dated = records.where((day >= F.lit(from_date)) & (day < F.lit(to_date)))
     best = appending.first_versions(dated, ["fetched_at", "response_id", "position"], ["batch_name"])
     new = appending.not_yet_stored(best, existing_store)
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    loaded_at = dt.datetime.now(dt.timezone.utc)
     rows = appending.as_store_rows(new, F.concat(F.col("batch_name"), F.lit(".json")), F.lit(loaded_at).cast("timestamp"))
     appending.append_to_store(rows, store_path)
     appended = spark.read.schema(rows.schema).parquet(store_path).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp"))
