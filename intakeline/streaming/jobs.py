@@ -75,7 +75,8 @@ def landing_to_store_stream(
     """Append each complaint of streamed landing files to the store once.
 
     ``files`` streams (file_id, file_name, written_at, content) in arrival
-    order.  Each micro-batch quarantines unreadable files, keeps the earliest
+    order.  Each micro-batch quarantines unreadable files (in a partition of
+    its own, so a replay rewrites rather than repeats them), keeps the earliest
     (written_at, file_id, position) version of each complaint, and appends
     those absent from ``existing_store`` and from what earlier micro-batches
     appended.  A replayed micro-batch finds its complaints stored and appends
@@ -91,7 +92,12 @@ def landing_to_store_stream(
     def append(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            landing.corrupt_files(batch).withColumn("epoch_id", F.lit(epoch_id)).write.mode("append").parquet(quarantine_path)
+            # One partition per micro-batch: a replayed micro-batch replaces its own quarantine rows.
+            (
+                landing.corrupt_files(batch).withColumn("epoch_id", F.lit(epoch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("epoch_id").parquet(quarantine_path)
+            )
             records = landing.read_records(batch, keep=["written_at"])
             best = appending.first_versions(records, ["written_at", "file_id", "position"], ["file_name"])
             stored = existing_store.select(KEY).unionByName(spark.read.schema(store_schema).parquet(store_path).select(KEY))

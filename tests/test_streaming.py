@@ -108,3 +108,44 @@ def test_registered_streams_match_sql(spark, sf001, scratch):
     assert_same(streams.stream_quarantine_responses(spark, sf001, work=f"{scratch}/a"), sf001, sql_text("stream_quarantine_responses"))
     assert_same(streams.stream_missing_report(spark, sf001, work=f"{scratch}/b"), sf001, sql_text("stream_missing_report"))
     assert_same(streams.stream_landing_to_store(spark, sf001, work=f"{scratch}/c"), sf001, sql_text("stream_landing_to_store"))
+
+
+def test_replayed_landing_micro_batch_adds_nothing(spark, sf001, scratch):
+    """Running one micro-batch's work twice (as after a failure) stores and quarantines it once."""
+    from pyspark.sql import functions as F
+
+    from intakeline.streaming import jobs as j
+
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    existing = spark.read.parquet(f"{sf001}/complaint_records.parquet")
+    captured = {}
+
+    class Capture:
+        def foreachBatch(self, fn):
+            captured["fn"] = fn
+            return self
+
+        def option(self, *args):
+            return self
+
+        def trigger(self, **kwargs):
+            return self
+
+        def start(self):
+            return None
+
+    class Files:
+        sparkSession = spark
+
+        @property
+        def writeStream(self):
+            return Capture()
+
+    j.landing_to_store_stream(Files(), existing, f"{scratch}/store", f"{scratch}/q", f"{scratch}/ck")
+    captured["fn"](files, 0)
+    first = spark.read.parquet(f"{scratch}/store").count()
+    quarantined = spark.read.parquet(f"{scratch}/q").count()
+    captured["fn"](files, 0)
+    assert spark.read.parquet(f"{scratch}/store").count() == first > 0
+    assert spark.read.parquet(f"{scratch}/q").count() == quarantined
+    assert spark.read.parquet(f"{scratch}/store").groupBy("complaint_id").count().where(F.col("count") > 1).count() == 0
