@@ -72,14 +72,16 @@ def ingest(
     """One ingestion run over the fetch answers of [from_date, to_date).
 
     1. With ``resume``, the start moves to the store's ledger checkpoint.
-    2. Bad answers of the range are appended to ``work/quarantine`` with their
-       wait hint.
+    2. Bad answers of the range are written to ``work/quarantine`` with their
+       wait hint, in a partition of the run.
     3. Each batch's latest good answer is written as ``work/landing/<batch>.json``.
     4. Records of good answers dated inside the range, not yet in the store,
        are appended to ``store_path`` by received month; the earliest fetched
        answer, then lowest response id, then array position wins.
-    5. One ledger row is appended to ``work/ledger`` last, its ``to_date``
-       stopping at the first window without a good answer.
+    5. One ledger row is written to ``work/ledger`` last, in a partition of the
+       run, its ``to_date`` stopping at the first window without a good answer.
+       Rerunning the same ``run_id`` replaces that run's quarantine and ledger
+       rows, rewrites its landing files and appends no complaint twice.
 
     Returns the appended rows (record fields and batch_name), read back from
     the store.  Equal dates do nothing; reversed dates are rejected.
@@ -106,7 +108,9 @@ def ingest(
 
 
 def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, store_path, run_id) -> DataFrame:
-    responses.quarantine(in_range).write.mode("append").parquet(f"{work}/quarantine")
+    # Quarantine and ledger rows sit in a partition per ingestion run, so rerunning a
+    # run id replaces its rows; landing files are rewritten and the append is keyed.
+    _write_run_partition(responses.quarantine(in_range).withColumn("ingest_run_id", F.lit(run_id)), f"{work}/quarantine")
     written = files.write_named_files(appending.latest_batch_files(in_range), f"{work}/landing")
     written.write.mode("append").parquet(f"{work}/landing_manifest")
 
@@ -131,10 +135,14 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
         [(run_id, from_date.isoformat(), checkpoint.isoformat(), store_path, n_rows, summary["n_failed"], dt.datetime.now(dt.timezone.utc))],
         "run_id string, from_date string, to_date string, data_file_path string, n_rows bigint, n_failed_windows bigint, written_at timestamp",
     )
-    ledger_row.write.mode("append").parquet(f"{work}/ledger")
+    _write_run_partition(ledger_row.withColumn("ingest_run_id", F.lit(run_id)), f"{work}/ledger")
     return appended.select(*RECORD_FIELDS, F.regexp_replace("source_file", r"\.json$", "").alias("batch_name"))
 
 
+def _write_run_partition(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_run_id").parquet(path)
+
+
 def response_span(responses_df: DataFrame) -> tuple[dt.date, dt.date]:
     """Least window start and greatest window end of the answers (one small aggregate)."""
     row = responses_df.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi")).first()

@@ -89,3 +89,19 @@ def test_latest_batch_file_keeps_nulls_and_order(spark):
     records = json.loads(files[0]["content"])
     assert [r["complaint_id"] for r in records] == ["b", "a"]
     assert all(list(r) == list(RECORD_FIELDS) for r in records) and records[1]["state"] is None
+
+
+def test_rerunning_a_run_id_repeats_nothing(spark, scratch):
+    w1, w2 = (D(2023, 1, 1), D(2023, 1, 8)), (D(2023, 1, 8), D(2023, 1, 15))
+    # Made-up answers: one good window, one that fails twice.
+    rows = [answer(1, "f", *w1, 1, 200, body({"complaint_id": "1", "date_received": "2023-01-02"}), 1),
+            answer(2, "f", *w2, 1, 503, "<html>503</html>", 2), answer(3, "f", *w2, 2, 503, "<html>503</html>", 3)]
+    answers = spark.createDataFrame(rows, SCHEMA)
+    store_path, work = f"{scratch}/store", f"{scratch}/work"
+    landing_store.ingest(answers, empty_store(spark), D(2023, 1, 1), D(2023, 1, 15), work, store_path, run_id="same", resume=False).count()
+    stored = spark.read.parquet(store_path).select(*RECORD_FIELDS)
+    landing_store.ingest(answers, stored, D(2023, 1, 1), D(2023, 1, 15), work, store_path, run_id="same", resume=False).count()
+    assert spark.read.parquet(store_path).count() == 1
+    assert spark.read.parquet(f"{work}/quarantine").count() == 2
+    ledger = spark.read.parquet(f"{work}/ledger").collect()
+    assert len(ledger) == 1 and ledger[0]["to_date"] == "2023-01-08" and ledger[0]["n_failed_windows"] == 1
