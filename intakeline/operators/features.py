@@ -146,36 +146,33 @@ def fit_idf(train: DataFrame) -> tuple[DataFrame, int]:
     return df_counts.withColumn("idf", idf), n
 
 
-def token_counts(toks: Column) -> Column:
-    """``array<struct<term, tf>>``: each distinct token of the array with its number of occurrences.
+def term_counts(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per row and distinct token: tf = occurrences of the token in the row.
 
     The tokens are sorted and each run of equal tokens is one term, so a text of
-    k tokens costs O(k log k) inside its row, whatever its length.
+    k tokens costs O(k log k) inside its row, whatever its length; copies of a
+    row stay separate rows and no shuffle is needed.  The sorted tokens and the
+    run starts are projected as columns first, so the per-element lambdas read
+    them instead of re-tokenising the text for every element.
     """
-    ordered = F.array_sort(toks)
-    n = F.size(ordered)
+    ordered = df.select(*keep, F.array_sort(tokens()).alias("_tokens"))
+    toks = F.col("_tokens")
+    n = F.size(toks)
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    starts = F.filter(
-        positions, lambda i: (i == 1) | (F.element_at(ordered, i) != F.element_at(ordered, F.greatest(i - 1, F.lit(1))))
+    with_starts = ordered.select(
+        *keep,
+        "_tokens",
+        F.filter(positions, lambda i: (i == 1) | (F.element_at(toks, i) != F.element_at(toks, F.greatest(i - 1, F.lit(1))))).alias("_starts"),
     )
-    return F.transform(
+    starts = F.col("_starts")
+    runs = F.transform(
         starts,
         lambda start, j: F.struct(
-            F.element_at(ordered, start).alias("term"),
+            F.element_at(toks, start).alias("term"),
             (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - start).alias("tf"),
         ),
     )
-
-
-def term_counts(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per row and distinct token: tf = occurrences of the token in the row.
-
-    Counting happens inside each row, so copies of a row stay separate rows and
-    no shuffle is needed.
-    """
-    return df.select(*keep, F.explode(token_counts(tokens())).alias("t")).select(
-        *keep, "t.term", F.col("t.tf").cast("double").alias("tf")
-    )
+    return with_starts.select(*keep, F.explode(runs).alias("t")).select(*keep, "t.term", F.col("t.tf").cast("double").alias("tf"))
 
 
 def tfidf_long(df: DataFrame, idf: DataFrame) -> DataFrame:
