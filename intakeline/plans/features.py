@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from intakeline.contract import CATEGORY_FEATURES, TARGET
 from intakeline.operators import features as fx
 from intakeline.plans.common import contract, store
+from intakeline.session import shared_folder
 from intakeline.sources.tables import PENDING_COMPLAINTS, read_table
 
 ROW_ID = fx.ROW_ID
@@ -26,11 +27,31 @@ class Fits:
     n_train: int
 
 
+def fitted(table: DataFrame) -> DataFrame:
+    """Materialise a small fitted table once in the shared checkpoint folder.
+
+    The category index and the vocabulary are read several times by one plan
+    (seen values, vector sizes, both sides of the scaling); a checkpoint
+    computes each once and cuts its lineage.
+    """
+    shared_folder(table.sparkSession)
+    return table.checkpoint(eager=True)
+
+
+def fitted_index(train: DataFrame, modes: dict) -> DataFrame:
+    return fitted(fx.category_index(train, modes))
+
+
+def fitted_idf(train: DataFrame) -> tuple[DataFrame, int]:
+    idf, n = fx.fit_idf(train)
+    return fitted(idf), n
+
+
 def fit(df: DataFrame) -> Fits:
     train = fx.training_rows(df)
     modes = fx.fit_modes(train)
-    idf, n = fx.fit_idf(train)
-    return Fits(fx.fit_mean(train), modes, fx.category_index(train, modes), idf, n)
+    idf, n = fitted_idf(train)
+    return Fits(fx.fit_mean(train), modes, fitted_index(train, modes), idf, n)
 
 
 def apply_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +91,13 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     df = store(spark, folder)
     train = fx.training_rows(df)
     modes = fx.fit_modes(train)
-    return fx.one_hot_long(df, modes, fx.category_index(train, modes)).drop("value")
+    return fx.one_hot_long(df, modes, fitted_index(train, modes)).drop("value")
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Tf-idf weights of each row's issue terms, idf fitted on training rows."""
     df = store(spark, folder)
-    idf, _ = fx.fit_idf(fx.training_rows(df))
+    idf, _ = fitted_idf(fx.training_rows(df))
     return fx.tfidf_long(df, idf)
 
 
@@ -112,7 +133,7 @@ def unseen_category_values(spark: SparkSession, folder: str) -> DataFrame:
     df = store(spark, folder)
     train = fx.training_rows(df)
     modes = fx.fit_modes(train)
-    index = fx.category_index(train, modes).where(F.col("value").isNotNull()).select("column_name", "value")
+    index = fitted_index(train, modes).where(F.col("value").isNotNull()).select("column_name", "value")
     pending = read_table(spark, folder, PENDING_COMPLAINTS)
     long = pending.select(
         F.explode(
