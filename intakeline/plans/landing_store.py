@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from intakeline.contract import RECORD_FIELDS
 from intakeline.functions.dates import leading_date
 from intakeline.operators import appending, landing, responses
-from intakeline.operators.ledger import incremental_slice
+from intakeline.operators.ledger import DEFAULT_FLOOR, incremental_slice
 from intakeline.plans.common import store
 from intakeline.session import new_run_id, run_folder
 from intakeline.sources import files
@@ -68,10 +68,12 @@ def ingest(
     run_id: str | None = None,
     ledger: DataFrame | None = None,
     resume: bool = True,
+    floor: dt.date = DEFAULT_FLOOR,
 ) -> DataFrame:
     """One ingestion run over the fetch answers of [from_date, to_date).
 
-    1. With ``resume``, the start moves to the store's ledger checkpoint.
+    1. With ``resume``, the store's ledger checkpoint replaces ``from_date``
+       (a backfill passes ``resume=False``); the start never falls below ``floor``.
     2. Bad answers of the range are written to ``work/quarantine`` with their
        wait hint, in a partition of the run.
     3. Each batch's latest good answer is written as ``work/landing/<batch>.json``.
@@ -91,7 +93,9 @@ def ingest(
     if from_date > to_date:
         raise ValueError(f"reversed range: {from_date} > {to_date}")
     if resume and ledger is not None:
-        plan = incremental_slice(ledger.where(F.col("data_file_path") == store_path), to_date, floor=from_date).first()
+        plan = incremental_slice(
+            ledger.where(F.col("data_file_path") == store_path), to_date, floor=floor, start=from_date
+        ).first()
         if plan is not None:
             from_date = plan["start_date"]
     columns = ", ".join(f"{n} string" for n in RECORD_FIELDS) + ", batch_name string"

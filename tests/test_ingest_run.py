@@ -105,3 +105,20 @@ def test_rerunning_a_run_id_repeats_nothing(spark, scratch):
     assert spark.read.parquet(f"{work}/quarantine").count() == 2
     ledger = spark.read.parquet(f"{work}/ledger").collect()
     assert len(ledger) == 1 and ledger[0]["to_date"] == "2023-01-08" and ledger[0]["n_failed_windows"] == 1
+
+
+def test_checkpoint_overrides_a_later_start_unless_backfilling(spark, scratch):
+    ledger = spark.createDataFrame(
+        [("a", "2023-01-01", "2023-01-08", f"{scratch}/store", 1, 0, dt.datetime(2023, 1, 9))],
+        "run_id string, from_date string, to_date string, data_file_path string, n_rows bigint, n_failed_windows bigint, written_at timestamp",
+    )
+    rows = [answer(1, "r", D(2023, 1, 8), D(2023, 1, 15), 1, 200, body({"complaint_id": "1", "date_received": "2023-01-09"}), 1),
+            answer(2, "r", D(2023, 1, 15), D(2023, 1, 22), 1, 200, body({"complaint_id": "2", "date_received": "2023-01-16"}), 2)]
+    answers = spark.createDataFrame(rows, SCHEMA)
+    resumed = landing_store.ingest(answers, empty_store(spark), D(2023, 1, 15), D(2023, 1, 22), f"{scratch}/a", f"{scratch}/store", ledger=ledger)
+    assert sorted(r["complaint_id"] for r in resumed.collect()) == ["1", "2"]
+    assert spark.read.parquet(f"{scratch}/a/ledger").first()["from_date"] == "2023-01-08"
+    backfill = landing_store.ingest(
+        answers, empty_store(spark), D(2023, 1, 15), D(2023, 1, 22), f"{scratch}/b", f"{scratch}/store2", ledger=ledger, resume=False
+    )
+    assert [r["complaint_id"] for r in backfill.collect()] == ["2"]
