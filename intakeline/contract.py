@@ -156,6 +156,11 @@ def default_contract() -> TableContract:
     return TableContract(tuple(ColumnRole(*s) for s in spec))
 
 
+def table_columns(columns: list[str]) -> list[str]:
+    """Columns of a store table as written: everything but the hidden month partition."""
+    return [c for c in columns if c != MONTH_COLUMN]
+
+
 def profiled_columns(columns: list[str]) -> list[str]:
     """Record columns of a store: everything but load metadata and the month partition."""
     hidden = set(LOAD_COLUMNS) | {MONTH_COLUMN}

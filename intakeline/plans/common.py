@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from intakeline.contract import TableContract, contract_from_table, profiled_columns
+from intakeline.contract import TableContract, contract_from_table, profiled_columns, table_columns
 from intakeline.sources.tables import COLUMN_ROLES, COMPLAINT_RECORDS, read_table
 
 
@@ -18,3 +18,8 @@ def contract(spark: SparkSession, folder: str) -> TableContract:
 
 def record_columns(df: DataFrame) -> list[str]:
     return profiled_columns(df.columns)
+
+
+def all_columns(df: DataFrame) -> list[str]:
+    """Every column of the store table, without the month partition a written store adds."""
+    return table_columns(df.columns)

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeline.contract import CATEGORY_FEATURES, TARGET
+from intakeline.functions.columns import col
 from intakeline.functions.dates import received_month
 from intakeline.operators import profiling, quality, split
-from intakeline.plans.common import contract, record_columns, store
+from intakeline.plans.common import all_columns, contract, record_columns, store
 from intakeline.session import run_folder
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing rows and missing percentage of every store column."""
-    return profiling.missing_report(store(spark, folder))
+    df = store(spark, folder)
+    return profiling.missing_report(df, all_columns(df))
 
 
 def column_verdicts(spark: SparkSession, folder: str, threshold: float = profiling.DEFAULT_THRESHOLD) -> DataFrame:
@@ -31,17 +33,20 @@ def column_verdicts(spark: SparkSession, folder: str, threshold: float = profili
 
 def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct values per store column, NULL counted as one."""
-    return profiling.cardinality_profile(store(spark, folder))
+    df = store(spark, folder)
+    return profiling.cardinality_profile(df, all_columns(df))
 
 
 def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based distinct values per store column, for wide tables."""
-    return profiling.approx_cardinality_profile(store(spark, folder))
+    df = store(spark, folder)
+    return profiling.approx_cardinality_profile(df, all_columns(df))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the store."""
-    return profiling.table_shape(store(spark, folder))
+    df = store(spark, folder)
+    return profiling.table_shape(df.select(*[col(c) for c in all_columns(df)]))
 
 
 def require_columns(spark: SparkSession, folder: str, mode: str = "train") -> DataFrame:

@@ -24,11 +24,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "intakeline", master: str | None = None, conf: dict | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "intakeline", master: str | None = None, conf: dict | None = None, shuffle_partitions: int | None = None
+) -> SparkSession:
+    """A session with the settings the jobs are written for.
+
+    ``shuffle_partitions`` sets the initial number of shuffle partitions, which
+    adaptive execution then merges down to the advisory size (64 MB) per task:
+    size it to the largest shuffle, about its bytes / 128 MB (thousands for a
+    store of many terabytes), so no task has to spill a giant partition.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sizing = {}
+    if shuffle_partitions:
+        sizing = {
+            "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_partitions),
+        }
+    for key, value in {**RECOMMENDED_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

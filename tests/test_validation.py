@@ -146,3 +146,15 @@ def test_require_columns_reports_each_status(spark):
     assert status["submitted_via"] == ("absent", False)
     predict = {r["column_name"] for r in quality.require_columns(df, verdicts, c, mode="predict").collect()}
     assert "consumer_disputed" not in predict
+
+
+def test_profiles_of_a_month_partitioned_store_leave_the_month_out(spark, sf0001, scratch):
+    from intakeline.plans import store
+
+    store.partition_store_by_month(spark, sf0001, output=f"{scratch}/t/complaint_records.parquet").collect()
+    spark.read.parquet(f"{sf0001}/column_roles.parquet").write.parquet(f"{scratch}/t/column_roles.parquet")
+    names = [r["column_name"] for r in validation.missing_report(spark, f"{scratch}/t").collect()]
+    assert len(names) == 21 and "received_month" not in names
+    assert validation.table_shape(spark, f"{scratch}/t").first()["n_columns"] == 21
+    verdicts = [r["column_name"] for r in validation.column_verdicts(spark, f"{scratch}/t").collect()]
+    assert len(verdicts) == 19
