@@ -82,3 +82,48 @@ def new_run_id(prefix: str = "run") -> str:
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder of its own for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/{job}/{run_id or new_run_id(job)}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def make_importable_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package when the session runs it from source.
+
+    The fetcher and the landing-file writer run Python on executors.  On a
+    cluster the package is shipped with ``--py-files`` or installed; in local
+    mode a zip of the package is written once into the shared folder and added
+    with ``addPyFile``, so workers can import it whatever their working folder.
+    """
+    import hashlib
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if not _is_local(spark):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    sources = sorted(
+        os.path.join(folder, name)
+        for folder, _, names in os.walk(root)
+        for name in names
+        if name.endswith((".py", ".sql"))
+    )
+    digest = hashlib.sha1()
+    for path in sources:
+        with open(path, "rb") as handle:
+            digest.update(path[len(root):].encode() + handle.read())
+    key = (id(sc), digest.hexdigest())
+    if key in _SHIPPED:
+        return
+    folder = f"{shared_folder(spark)}/code"
+    os.makedirs(folder, exist_ok=True)
+    target = f"{folder}/intakeline-{digest.hexdigest()[:16]}.zip"
+    if not os.path.exists(target):
+        partial = f"{target}.{os.getpid()}.tmp"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as archive:
+            for path in sources:
+                archive.write(path, os.path.join("intakeline", os.path.relpath(path, root)))
+        os.replace(partial, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

@@ -112,6 +112,9 @@ def fetch_windows(
     ``partitions`` is the number of concurrent fetch tasks.  Distinct windows
     are fetched once even if several requests share them.
     """
+    from intakeline.session import make_importable_on_workers
+
+    make_importable_on_workers(tasks.sparkSession)
     distinct = tasks.select("window_start", "window_end", "url", "batch_name").dropDuplicates(["url"])
     fetch = _fetcher(run_id, attempts, timeout_s, max_wait_s, dict(headers or DEFAULT_HEADERS), get, sleep)
     return distinct.repartition(partitions).mapInPandas(fetch, ANSWER_SCHEMA)

@@ -68,6 +68,9 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
     Run it with exactly one action (for example by writing its result as a
     manifest table); every action writes the files again.
     """
+    from intakeline.session import make_importable_on_workers
+
+    make_importable_on_workers(files.sparkSession)
     return files.select("file_name", "content").mapInPandas(_write_batches(folder), WRITE_RESULT_SCHEMA)
 
 
