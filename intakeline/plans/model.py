@@ -50,14 +50,19 @@ def scored_test_rows(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def model_location(spark: SparkSession, folder: str) -> str:
-    """Where the model of the store in ``folder`` is saved: keyed by the store's files and state.
+    """Where the model of the store in ``folder`` is saved: keyed by the store's content.
 
-    The key changes when files are added or rows are appended, so a saved model
-    is only reused for the store it was trained on.
+    One aggregate gives the row count, the last load time and an
+    order-independent checksum of (complaint_id, source_file, loaded_at), so
+    the key changes whenever rows are appended or rewritten, without listing
+    the store's files on the driver.
     """
     df = store(spark, folder)
-    state = df.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").cast("string").alias("last")).first()
-    key = hashlib.sha1(json.dumps([sorted(df.inputFiles()), state["n"], state["last"]]).encode()).hexdigest()[:20]
+    checksum = F.sum(F.xxhash64("complaint_id", "source_file", "loaded_at").cast("decimal(38,0)"))
+    state = df.agg(
+        F.count(F.lit(1)).alias("n"), F.max("loaded_at").cast("string").alias("last"), checksum.cast("string").alias("sum")
+    ).first()
+    key = hashlib.sha1(json.dumps([folder.rstrip("/"), state["n"], state["last"], state["sum"]]).encode()).hexdigest()[:20]
     return f"{shared_folder(spark)}/models/dispute/{key}"
 
 
