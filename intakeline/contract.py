@@ -51,6 +51,7 @@ DERIVED_NUMERIC = "diff_in_days"
 # Label values that can train the model, in index order (No -> 0.0, Yes -> 1.0).
 LABELS: tuple[str, ...] = ("No", "Yes")
 
+# Reason written on every row of the rejected column set.
 REJECTED_MESSAGE = "Contains many missing values"
 
 RECORD_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RECORD_FIELDS])

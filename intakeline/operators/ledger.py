@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from intakeline.functions.dates import strict_date
 
+# Earliest date a store loads when neither its ledger nor the caller gives a start.
 DEFAULT_FLOOR = dt.date(2023, 1, 1)
 
 
