@@ -27,10 +27,10 @@ def read_records(landing: DataFrame, keep: list[str] | None = None) -> DataFrame
     extras = list(keep or [])
     p = parsed(landing).where(F.col("readable"))
     exploded = p.select("file_id", "file_name", *extras, F.posexplode("elements").alias("position", "element"))
-    return exploded.select(
-        "file_id", "file_name", *extras, F.col("position").cast("int").alias("position"),
-        *[record_of(F.col("element")).getField(name).alias(name) for name in RECORD_FIELDS],
+    records = exploded.select(
+        "file_id", "file_name", *extras, F.col("position").cast("int").alias("position"), record_of(F.col("element")).alias("r")
     )
+    return records.select("file_id", "file_name", *extras, "position", *[F.col(f"r.{name}").alias(name) for name in RECORD_FIELDS])
 
 
 def corrupt_files(landing: DataFrame) -> DataFrame:
