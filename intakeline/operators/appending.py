@@ -31,9 +31,18 @@ def first_versions(candidates: DataFrame, order: list[str], carry: list[str]) ->
 
 
 def not_yet_stored(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose complaint id is absent from ``store`` (exact text)."""
-    batch_ids = batch.select(KEY)
-    already = store.select(KEY).join(batch_ids, KEY, "left_semi").distinct()
+    """Rows of ``batch`` whose complaint id is absent from ``store`` (exact text).
+
+    The least and greatest id of the batch (one small aggregate) bound the
+    store scan: the range filter reaches Parquet, which skips row groups whose
+    id statistics lie outside it, and store files are written sorted by id so
+    those statistics are tight.  The semi-join then decides exactly.
+    """
+    bounds = batch.agg(F.min(KEY).alias("lo"), F.max(KEY).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return batch
+    candidates = store.select(KEY).where(F.col(KEY).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    already = candidates.join(batch.select(KEY), KEY, "left_semi").distinct()
     return batch.join(already, KEY, "left_anti")
 
 
@@ -53,8 +62,9 @@ def by_month_files(rows: DataFrame) -> DataFrame:
     The rebalance hint lets adaptive execution cut each month into files of the
     advisory size: a busy month is split over several tasks and quiet months
     are merged, instead of every input task writing a small file per month.
+    Each file is sorted by complaint id, so id lookups can skip row groups.
     """
-    return rows.hint("rebalance", "received_month")
+    return rows.hint("rebalance", "received_month").sortWithinPartitions("received_month", KEY)
 
 
 def append_to_store(rows: DataFrame, store_path: str) -> None:

@@ -58,6 +58,8 @@ def test_keyed_append_reads_only_store_ids(spark, sf0001):
     best = appending.first_versions(batch, ["written_at", "file_id", "position"], ["file_name"])
     text = plan_text(appending.not_yet_stored(best, spark.read.parquet(f"{sf0001}/complaint_records.parquet")))
     assert "ReadSchema: struct<complaint_id:string>" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "complaint_id" in line]
+    assert any("GreaterThanOrEqual(complaint_id" in line and "LessThanOrEqual(complaint_id" in line for line in pushed)
 
 
 def test_keyed_sample_ignores_partitioning(spark, sf0001):
