@@ -158,3 +158,17 @@ def test_profiles_of_a_month_partitioned_store_leave_the_month_out(spark, sf0001
     assert validation.table_shape(spark, f"{scratch}/t").first()["n_columns"] == 21
     verdicts = [r["column_name"] for r in validation.column_verdicts(spark, f"{scratch}/t").collect()]
     assert len(verdicts) == 19
+
+
+def test_dispute_rates_and_variants_hold_their_laws(spark, tables):
+    rates = validation.dispute_rate_by_company(spark, tables).collect()
+    assert abs(sum(r["share_of_labelled"] for r in rates) - 1.0) < 1e-9
+    assert all(0 <= r["n_disputed"] <= r["n_labelled"] and 0.0 <= r["dispute_rate"] <= 1.0 for r in rates)
+    variants = validation.category_variants(spark, tables).collect()
+    groups = {}
+    for r in variants:
+        groups.setdefault((r["column_name"], r["normalised_value"]), []).append(r)
+    for rows in groups.values():
+        assert len(rows) == rows[0]["n_variants"] >= 2
+        assert len({r["value"] for r in rows}) == len(rows)
+        assert {" ".join(r["value"].replace(" ", " ").split()).lower().replace("’", "'").replace("‘", "'") for r in rows} == {rows[0]["normalised_value"]}
