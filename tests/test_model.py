@@ -122,3 +122,12 @@ def test_pipeline_vectors_equal_long_form_features(spark, sf001):
             assert got[name][1] == pytest.approx(scaled, rel=1e-6, abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_scoring_odd_complaints_with_nulls(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    out = model.predict_labels(spark, odd, output=scratch).toPandas()
+    pending = spark.read.parquet(f"{odd}/pending_complaints.parquet")
+    assert len(out) == pending.count() and out["complaint_id"].is_unique
+    assert out["probability"].between(0, 1).all() and out["probability"].notna().all()
+    assert set(out["prediction_consumer_disputed"]) <= {"Yes", "No"}
