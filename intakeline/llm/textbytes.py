@@ -109,8 +109,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> list[
         if b - a >= width:
             sets.append(np.unique(runs[a : b - width + 1]))
         elif b > a:
-            short = (words[a:b] * _WORD_PLACE[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-            sets.append(mix(np.array([short])))
+            short = (words[a:b] * _WORD_PLACE[: b - a]).sum(dtype=np.uint64, keepdims=True)
+            sets.append(mix(short + np.uint64(b - a)))
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
