@@ -404,7 +404,11 @@ def fingerprint_round_trip(docs: DataFrame, model_file: str, key: str = "doc_id"
     return docs.select(key, text).mapInArrow(read, schema).withColumnRenamed("key", key)
 
 
+def default_model() -> str:
+    """The 32,000-piece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def tokenize_documents(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
-    """Encode and decode all documents; the model defaults to the 32k one in ``TOKENIZER_DIR``."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return fingerprint_round_trip(spark.read.parquet(f"{tables}/documents.parquet"), model_file)
+    """Encode and decode all documents; see ``default_model``."""
+    return fingerprint_round_trip(spark.read.parquet(f"{tables}/documents.parquet"), model_file or default_model())
