@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeline.llm.bit_filter import bit_of, collect_bits, may_be_wanted
 from intakeline.llm.components import components
 from intakeline.llm.textbytes import blocks, mix, shingle_sets
 from intakeline.session import run_folder
@@ -42,7 +43,6 @@ FREQUENT = 64
 PIVOTS = 32
 #: Sets in a block that is compared whole with another.
 BLOCK_SETS = 256
-_FILTER_BITS = 1 << 23
 
 
 def _shared_least(n):
@@ -141,23 +141,18 @@ def _write_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, path: s
     A bit filter of fixed size (1 MB) keeps most other documents from being hashed;
     the join after it is exact.
     """
-    bit = F.pmod(F.xxhash64(F.col("doc").cast("string")), F.lit(_FILTER_BITS))
-    words = wanted.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit % 32 AS INT))")).alias("bits"))
-    mask = np.zeros(_FILTER_BITS // 32, np.int64)
-    for word, bits in words.collect():
-        mask[word] = bits
+    mask = collect_bits(wanted, "doc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((mask[bits // 32] >> (bits % 32)) & 1 == 1))
+            batch = batch.filter(pa.array(may_be_wanted(mask, batch.column(2).to_numpy())))
             for row, data, offsets in blocks(batch.column(1)):
                 sets = shingle_sets(data, offsets)
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 shingles = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(_set_ids(sets)), shingles], ["doc", "set", "shingles"])
 
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), text).withColumn("bit", bit)
+    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), text).withColumn("bit", bit_of("doc"))
     kind = docs.select(key).schema[0].dataType.simpleString()
     found = rows.mapInArrow(read, f"doc {kind}, set long, shingles array<long>").join(wanted, ["doc", "set"])
     found.dropDuplicates(["set"]).select("set", "shingles").write.parquet(path)
