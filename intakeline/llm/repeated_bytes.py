@@ -10,7 +10,8 @@ doesn't depend on how documents are dealt to tasks:
 2. Only stretches whose anchor occurs again are kept.  A stretch equal to an earlier one
    is repeated as a whole.
 3. The first ones of stretches that share an anchor and differ, as at the edges of a
-   quotation, are compared string by string.
+   quotation, are compared string by string: within a task for each anchor, or for
+   anchors with very many different stretches by a join on the strings themselves.
 
 No index of the whole text is built or gathered anywhere: each step is a join on
 hashes.  Strings are compared by 64-bit hashes.  NULL texts are empty.  Rows that share
@@ -34,6 +35,8 @@ from intakeline.session import run_folder
 
 LENGTH = 100
 GRAM = 24
+#: Anchors with more different stretches than this aren't gathered in one task.
+GATHERED = 4000
 
 _CODES = mix(np.arange(501, 757, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
@@ -100,31 +103,79 @@ def _all_stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.where(F.col(key).isNotNull()).select(key, text).mapInArrow(read, f"doc {kind}, start int, n int, anchor long, content long")
 
 
-def _strings(docs: DataFrame, parts: DataFrame, key: str, text: str) -> DataFrame:
-    """``code``, ``doc`` and ``start`` of every single string in some stretches."""
-    mask = collect_bits(parts, "doc")
-    kind = docs.select(key).schema[0].dataType.simpleString()
+def _filtered(docs: DataFrame, mask: np.ndarray, wanted: bool, key: str, text: str) -> DataFrame:
+    """``doc`` and ``text`` of the rows that the bit filter lets by, or of the others."""
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_be_wanted(mask, batch.column(2).to_numpy())))
+            own = may_be_wanted(mask, batch.column(2).fill_null(0).to_numpy())
+            yield batch.filter(pa.array(own == wanted)).select(["doc", "text"])
+
+    kind = docs.select(key).schema[0].dataType.simpleString()
+    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).withColumn("bit", bit_of("doc"))
+    return rows.mapInArrow(read, f"doc {kind}, text string")
+
+
+def _pieces(docs: DataFrame, parts: DataFrame, single: bool, key: str, text: str) -> DataFrame:
+    """Bytes of some stretches; or, if ``single``, a row with the hash of each string in them."""
+    kind = docs.select(key).schema[0].dataType.simpleString()
+    wanted = parts.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("parts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 data = np.frombuffer((batch.column(1)[k].as_py() or "").encode(), np.uint8)
-                own = batch.column(2)[k].values
-                start, n = own.field(0).to_numpy(), own.field(1).to_numpy()
-                places = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                places = places[places + LENGTH <= len(data)]
-                codes = RollingHash(data)(places, LENGTH).view(np.int64)
-                columns = [pa.array(codes), batch.column(0).take(pa.array(np.full(len(places), k))), pa.array(places.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["code", "doc", "start"])
+                start, n, anchor = (x.to_numpy() for x in batch.column(2)[k].values.flatten())
+                fits = start + n + LENGTH - 1 <= len(data)  # a row may have the id of another one
+                start, n, anchor, pieces = start[fits], n[fits], anchor[fits], None
+                if single:
+                    start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    anchor, n = RollingHash(data)(start, LENGTH).view(np.int64), np.ones(len(start))
+                    pieces = pa.nulls(len(start), pa.binary())
+                else:
+                    pieces = pa.array([data[a:b].tobytes() for a, b in zip(start, start + n + LENGTH - 1)], pa.binary())
+                columns = [pa.array(anchor), batch.column(0).take(pa.array(np.full(len(start), k))), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pieces]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "start", "n", "piece"])
+
+    near = _filtered(docs, collect_bits(parts, "doc"), True, key, text)
+    return near.join(wanted, "doc").mapInArrow(read, f"anchor long, doc {kind}, start int, n int, piece binary")
+
+
+def _later_strings(pieces: DataFrame) -> DataFrame:
+    """Runs of strings that an earlier stretch with the same anchor holds."""
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        n, start = rows["n"].to_numpy().astype(np.int64), rows["start"].to_numpy()
+        at = np.repeat(np.cumsum(n + LENGTH - 1) - n - LENGTH + 1 - np.cumsum(n) + n, n) + np.arange(n.sum())
+        codes = RollingHash(np.frombuffer(b"".join(rows["piece"].to_pylist()), np.uint8))(at, LENGTH)
+        later = np.ones(len(codes), bool)
+        later[np.unique(codes, return_index=True)[1]] = False
+        places = np.flatnonzero(later)
+        first = np.flatnonzero(np.diff(at[places], prepend=-2) != 1)
+        own = np.repeat(np.arange(len(n)), n)[places[first]]
+        starts = start[own] + places[first] - (np.cumsum(n) - n)[own]
+        doc = rows["doc"].combine_chunks() if isinstance(rows["doc"], pa.ChunkedArray) else rows["doc"]
+        columns = [doc.take(pa.array(own)), pa.array(starts.astype(np.int32)), pa.array(np.diff(first, append=len(places)).astype(np.int32))]
+        return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns], ["doc", "start", "n"])
 
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), text).withColumn("bit", bit_of("doc"))
-    wanted = parts.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
-    close = rows.mapInArrow(near, f"doc {kind}, text string, bit long").drop("bit")
-    return close.join(wanted, "doc").mapInArrow(read, f"code long, doc {kind}, start int")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            waiting = new if waiting is None else pa.concat_tables([waiting, new])
+            if len(waiting) > 2 * GATHERED:
+                anchors = waiting["anchor"].to_numpy()
+                whole = int(np.searchsorted(anchors, anchors[-1]))
+                if whole:
+                    yield compare(waiting.slice(0, whole))
+                    waiting = waiting.slice(whole)
+        if waiting is not None and len(waiting):
+            yield compare(waiting)
+
+    kind = pieces.schema["doc"].dataType.simpleString()
+    ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
+    return ordered.mapInArrow(read, f"doc {kind}, start int, n int")
 
 
 def repeated_strings(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,16 +191,22 @@ def repeated_strings(docs: DataFrame, folder: str, key: str = "doc_id", text: st
     found = kept(found.join(again, "anchor"), "stretches")
     firsts = kept(found.groupBy("anchor", "content").agg(F.min(F.struct("doc", "start", "n")).alias("first")), "firsts")
     later = found.join(firsts, ["anchor", "content"]).where("doc <> first.doc OR start <> first.start").select("doc", "start", "n")
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    single = kept(_strings(docs, firsts.join(mixed, "anchor").select("first.*"), key, text), "strings")
-    first = single.groupBy("code").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = single.join(first, "code").where("doc <> first.doc OR start <> first.start").select("doc", "start", F.lit(1).alias("n"))
-    return later.union(edges)
+    kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = firsts.join(kinds, "anchor").select("anchor", "kinds", "first.*")
+    edges = _later_strings(_pieces(docs, mixed.where(F.col("kinds") <= GATHERED), False, key, text))
+    many = mixed.where(F.col("kinds") > GATHERED)
+    if not many.isEmpty():
+        single = kept(_pieces(docs, many, True, key, text).drop("piece"), "strings")
+        first = single.groupBy("anchor").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("count")).where("count > 1")
+        edges = edges.union(single.join(first, "anchor").where("doc <> first.doc OR start <> first.start").select("doc", "start", "n"))
+    return kept(later.union(edges), "runs")
 
 
 def cut_repeated_strings(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes``, ``spans`` (start and size of each removed run) and ``kept`` (binary) of every row."""
-    runs = repeated_strings(docs, folder, key, text).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    runs = repeated_strings(docs, folder, key, text)
+    mask = collect_bits(runs, "doc")
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     kind = docs.select(key).schema[0].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +225,10 @@ def cut_repeated_strings(docs: DataFrame, folder: str, key: str = "doc_id", text
                 row = dict(key=batch.column(0)[k].as_py(), n_bytes=len(data), spans=spans, kept=data[~gone].tobytes())
                 yield pa.RecordBatch.from_pylist([row], schema=pa.schema([("key", batch.column(0).type), *_CUT]))
 
-    joined = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(runs, "doc", "left")
+    touched = _filtered(docs, mask, True, key, text).join(runs, "doc", "left")
+    whole = _filtered(docs, mask, False, key, text).withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
     schema = f"key {kind}, n_bytes long, spans array<struct<start:long,size:long>>, kept binary"
-    return joined.mapInArrow(cut, schema).withColumnRenamed("key", key)
+    return touched.union(whole).mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 _CUT = [("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())]))), ("kept", pa.binary())]
