@@ -33,7 +33,8 @@ class Layout(NamedTuple):
 
 
 def _exchange(question: str, answer: str) -> str:
-    return f"array(struct(0L, 'user', {question}), struct(1L, 'assistant', {answer}))"
+    turn = "named_struct('turn', {}L, 'role', '{}', 'text', {})".format
+    return f"array({turn(0, 'user', question)}, {turn(1, 'assistant', answer)})"
 
 
 _KNOWN_ROLES = "CASE {0} WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE {0} END"
