@@ -42,6 +42,14 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert {r.doc_id: r.kept for r in found.collect()} == {1: True, 2: False}
 
 
+def test_filter_works_out_the_verdict_once(spark):
+    docs = spark.createDataFrame([(1, "x " * 60_000), (2, None)], "doc_id long, text string")
+    kept = quality_rules.apply_rules(docs).where("kept").select("doc_id")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("#*$%") == 1
+    assert kept.count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality_rules.apply_rules(none).count() == 0
