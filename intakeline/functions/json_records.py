@@ -28,13 +28,23 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_elements(text: Column | str) -> Column:
-    """``array<variant>`` of the elements when ``text`` is a JSON array, else NULL.
+    """``array<variant>`` of the elements when the whole ``text`` is one JSON array, else NULL."""
+    elements = lambda value: F.call_function("try_variant_get", value, F.lit("$"), F.lit("array<variant>"))
+    return F.get(F.transform(json_value(text), elements), F.lit(0))
 
-    The parser stops after the array, so text must also end with the closing
-    bracket (white space aside); anything after it makes the text unreadable.
+
+def json_value(text: Column | str) -> Column:
+    """The value that the whole ``text`` stands for, as an ``array<variant>`` of one; NULL or empty for invalid JSON.
+
+    Spark's parser stops after a complete value.  So the text is read once as the first
+    of two list elements and once as the first of two fields: text after its value
+    could only pass for the rest of a list or for the rest of an object, never both.
     """
     text = _as_col(text)
-    return F.when(text.rlike(r"\][ \t\r\n]*$"), F.from_json(text, "array<variant>", STRICT_JSON))
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<variant>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", STRICT_JSON)["end"]
+    first = F.transform(F.array(in_list), lambda x: F.when(F.size(x) == 2, F.get(x, F.lit(0))))
+    return F.when(in_object == 1, F.filter(first, lambda x: x.isNotNull()))
 
 
 def is_object(element: Column) -> Column:
@@ -42,18 +52,6 @@ def is_object(element: Column) -> Column:
     return F.call_function("try_variant_get", element, F.lit("$"), F.lit("map<string, variant>")).isNotNull()
 
 
-def is_array_of_objects(text: Column | str) -> Column:
-    """True when the text is a JSON array whose elements are all objects; never NULL."""
-    elements = json_elements(text)
-    return F.coalesce(elements.isNotNull() & F.forall(elements, is_object), F.lit(False))
-
-
-def is_good_response(status: Column | str, body: Column | str) -> Column:
-    """A good fetch answer: an HTTP 2xx status and a body that is an array of objects."""
-    status = _as_col(status)
-    return F.coalesce(status.between(200, 299), F.lit(False)) & is_array_of_objects(body)
-
-
 def record_of(element: Column) -> Column:
     """The record fields of an object element (a landing record), as a struct of strings."""
     return F.call_function("try_variant_get", element, F.lit("$"), F.lit(RECORD_STRUCT_DDL))
@@ -64,15 +62,6 @@ def source_record_of(element: Column) -> Column:
     return F.call_function("try_variant_get", element, F.lit("$._source"), F.lit(RECORD_STRUCT_DDL))
 
 
-def count_source_records(body: Column | str) -> Column:
-    """Number of elements holding a non-null ``_source`` object."""
-    elements = json_elements(body)
-    return F.coalesce(
-        F.size(F.filter(elements, lambda e: source_record_of(e).isNotNull())).cast("bigint"),
-        F.lit(0).cast("bigint"),
-    )
-
-
 def wait_hint_seconds(body: Column | str) -> Column:
     """The first run of ASCII digits in the body plus two seconds; NULL without digits or on overflow."""
     digits = F.regexp_extract(_as_col(body), r"([0-9]+)", 1)

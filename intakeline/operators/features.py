@@ -196,13 +196,15 @@ def feature_values(df: DataFrame, modes: dict[str, str | None], index: DataFrame
 def feature_deviations(train_values: DataFrame, n_train: int) -> DataFrame:
     """Sample standard deviation of each feature over training rows, zeros included.
 
-    Only non-zero entries are stored, so sums over them plus the training row
-    count give the moments without materialising the zeros.
+    Only non-zero entries are stored.  Their squared distances from their own mean,
+    plus what the zeros add, give the deviation; a constant feature has exactly 0.
     """
-    sums = train_values.groupBy("feature").agg(F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("ss"))
+    moments = train_values.groupBy("feature").agg(
+        F.count("value").cast("double").alias("k"), F.avg("value").alias("mean"), F.var_pop("value").alias("spread")
+    )
     n = F.lit(float(n_train))
-    var = (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1)
-    return sums.select("feature", F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"))
+    squares = F.col("spread") * F.col("k") + F.col("mean") * F.col("mean") * F.col("k") * (n - F.col("k")) / n
+    return moments.select("feature", F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std"))
 
 
 def scaled_long(values: DataFrame, deviations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeline.contract import RECORD_FIELDS
-from intakeline.functions.json_records import is_object, json_elements, json_type_name, record_of
+from intakeline.functions.json_records import is_object, json_elements, json_type_name, json_value, record_of
 
 
 def parsed(landing: DataFrame) -> DataFrame:
@@ -36,8 +36,7 @@ def read_records(landing: DataFrame, keep: list[str] | None = None) -> DataFrame
 def corrupt_files(landing: DataFrame) -> DataFrame:
     """Unreadable files with a reason: 'unparseable', 'not_array' or 'bad_element'."""
     p = parsed(landing).where(~F.col("readable"))
-    # Wrapped in brackets, text after a complete value makes the whole text invalid.
-    valid_json = F.call_function("try_parse_json", F.concat(F.lit("["), F.col("content"), F.lit("]"))).isNotNull()
+    valid_json = F.coalesce(F.size(json_value("content")) == 1, F.lit(False))
     reason = (
         F.when(F.col("elements").isNotNull(), F.lit("bad_element"))
         .when(valid_json, F.lit("not_array"))

@@ -111,7 +111,7 @@ def feature_stages(modes: dict[str, str | None], labels: list[list[str]]) -> lis
 INPUT_COLUMNS = ["date_received", "date_sent_to_company", *CATEGORY_FEATURES, "issue"]
 
 
-def _fit(df: DataFrame, with_classifier: bool, reg_param: float, max_iter: int, tol: float = 1e-4) -> PipelineModel:
+def _fit(df: DataFrame, with_classifier: bool, reg_param: float, max_iter: int, tol: float = 1e-6) -> PipelineModel:
     train = fx.training_rows(df).select(*INPUT_COLUMNS, fx.indexed_label().alias(LABEL))
     # Every stage fit reads the training rows again; keep the narrow projection
     # (spilling to disk when large) instead of rescanning and reparsing the store.
@@ -132,13 +132,8 @@ def fit_features(df: DataFrame) -> PipelineModel:
     return _fit(df, False, 0.0, 0)
 
 
-def fit_classifier(df: DataFrame, reg_param: float = 0.01, max_iter: int = 100, tol: float = 1e-4) -> PipelineModel:
-    """Fit feature stages and logistic regression on the training rows of ``df``.
-
-    A convergence tolerance of 1e-4 stops the optimiser after about 20 passes
-    over the training rows instead of about 35 at 1e-6, with the same held-out
-    ranking (AUC equal to four decimals on the sample tables).
-    """
+def fit_classifier(df: DataFrame, reg_param: float = 0.01, max_iter: int = 100, tol: float = 1e-6) -> PipelineModel:
+    """Fit feature stages and logistic regression on the training rows of ``df``."""
     return _fit(df, True, reg_param, max_iter, tol)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from intakeline.contract import CATEGORY_FEATURES, TARGET
 from intakeline.operators import features as fx
 from intakeline.plans.common import contract, store
-from intakeline.session import shared_folder
+from intakeline.session import run_folder
 from intakeline.sources.tables import PENDING_COMPLAINTS, read_table
 
 ROW_ID = fx.ROW_ID
@@ -28,14 +28,15 @@ class Fits:
 
 
 def fitted(table: DataFrame) -> DataFrame:
-    """Materialise a small fitted table once in the shared checkpoint folder.
+    """Write a fitted table once in the shared folder and read it back.
 
-    The category index and the vocabulary are read several times by one plan
-    (seen values, vector sizes, both sides of the scaling); a checkpoint
-    computes each once and cuts its lineage.
+    The category index and the vocabulary are read several times by one plan.
+    Spark knows the size of a table that it reads, so it broadcasts a small one
+    and leaves the store where it is.
     """
-    shared_folder(table.sparkSession)
-    return table.checkpoint(eager=True)
+    path = run_folder(table.sparkSession, "fitted")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def fitted_index(train: DataFrame, modes: dict) -> DataFrame:
@@ -113,7 +114,7 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     f = fit(df)
     values = fx.feature_values(df, f.modes, f.index, f.mean, f.idf)
     train_values = fx.feature_values(fx.training_rows(df), f.modes, f.index, f.mean, f.idf)
-    return fx.scaled_long(values, fx.feature_deviations(train_values, f.n_train))
+    return fx.scaled_long(values, fitted(fx.feature_deviations(train_values, f.n_train)))
 
 
 def index_label(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeline.contract import RECORD_FIELDS
+from intakeline.contract import KEY, RECORD_FIELDS
 from intakeline.functions.dates import leading_date
 from intakeline.operators import appending, landing, responses
 from intakeline.operators.ledger import DEFAULT_FLOOR, incremental_slice
@@ -41,6 +42,23 @@ def write_landing(spark: SparkSession, folder: str, output: str | None = None) -
     return write_landing_files(read_table(spark, folder, API_RESPONSES), f"{base}/files", f"{base}/_manifest")
 
 
+def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; an empty one before the first write."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(empty.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
+def _new_complaints(batch: DataFrame, existing_store: DataFrame, target: str) -> DataFrame:
+    """Rows of ``batch`` that neither the existing store nor the one being written holds."""
+    written = _existing(batch.sparkSession, target, f"{KEY} string")
+    return appending.not_yet_stored(batch, existing_store.select(KEY).unionByName(written))
+
+
 def append_store(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Keyed append of the landing records to the store: complaints not yet stored, first version wins.
 
@@ -50,7 +68,7 @@ def append_store(spark: SparkSession, folder: str, store_path: str | None = None
     target = store_path or f"{run_folder(spark, 'append')}/complaints"
     batch = landing.read_records(read_table(spark, folder, LANDING_FILES), keep=["written_at"])
     best = appending.first_versions(batch, ["written_at", "file_id", "position"], ["file_name"])
-    new = appending.not_yet_stored(best, store(spark, folder))
+    new = _new_complaints(best, store(spark, folder), target)
     loaded_at = dt.datetime.now(dt.timezone.utc)
     rows = appending.as_store_rows(new, F.col("file_name"), F.lit(loaded_at).cast("timestamp"))
     appending.append_to_store(rows, target)
@@ -58,6 +76,17 @@ def append_store(spark: SparkSession, folder: str, store_path: str | None = None
     return back.select(*RECORD_FIELDS, "source_file")
 
 
+LEDGER_RANGES = "data_file_path string, from_date string, to_date string"
+
+
+def _first_open_day(windows: DataFrame, from_date: dt.date, to_date: dt.date) -> dt.date | None:
+    """The first day of the range that no good window covers; NULL when all are covered."""
+    good = windows.where("ok AND window_start < window_end")
+    covered = good.select(F.explode(F.sequence("window_start", F.date_sub("window_end", 1))).alias("day")).distinct()
+    days = windows.sparkSession.range((to_date - from_date).days).select(F.date_add(F.lit(from_date), F.col("id").cast("int")).alias("day"))
+    return days.join(covered, "day", "left_anti").agg(F.min("day")).first()[0]
+
+
 def ingest(
     responses_df: DataFrame,
     existing_store: DataFrame,
@@ -72,8 +101,9 @@ def ingest(
 ) -> DataFrame:
     """One ingestion run over the fetch answers of [from_date, to_date).
 
-    1. With ``resume``, the store's ledger checkpoint replaces ``from_date``
-       (a backfill passes ``resume=False``); the start never falls below ``floor``.
+    1. With ``resume``, the store's checkpoint in ``ledger`` and ``work/ledger``
+       replaces ``from_date`` (a backfill passes ``resume=False``); the start never
+       falls below ``floor``.
     2. Bad answers of the range are written to ``work/quarantine`` with their
        wait hint, in a partition of the run.
     3. Each batch's latest good answer is written as ``work/landing/<batch>.json``.
@@ -81,7 +111,7 @@ def ingest(
        are appended to ``store_path`` by received month; the earliest fetched
        answer, then lowest response id, then array position wins.
     5. One ledger row is written to ``work/ledger`` last, in a partition of the
-       run, its ``to_date`` stopping at the first window without a good answer.
+       run, its ``to_date`` stopping at the first day without a good answer.
        Rerunning the same ``run_id`` replaces that run's quarantine and ledger
        rows, rewrites its landing files and appends no complaint twice.
 
@@ -92,9 +122,12 @@ def ingest(
     run_id = run_id or new_run_id("ingest")
     if from_date > to_date:
         raise ValueError(f"reversed range: {from_date} > {to_date}")
-    if resume and ledger is not None:
+    if resume:
+        runs = _existing(spark, f"{work}/ledger", LEDGER_RANGES)
+        if ledger is not None:
+            runs = runs.unionByName(ledger.select(runs.columns))
         plan = incremental_slice(
-            ledger.where(F.col("data_file_path") == store_path), to_date, floor=floor, start=from_date
+            runs.where(F.col("data_file_path") == store_path), to_date, floor=floor, start=from_date
         ).first()
         if plan is not None:
             from_date = plan["start_date"]
@@ -122,7 +155,7 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
     day = leading_date("date_received")
     dated = records.where((day >= F.lit(from_date)) & (day < F.lit(to_date)))
     best = appending.first_versions(dated, ["fetched_at", "response_id", "position"], ["batch_name"])
-    new = appending.not_yet_stored(best, existing_store)
+    new = _new_complaints(best, existing_store, store_path)
     loaded_at = dt.datetime.now(dt.timezone.utc)
     rows = appending.as_store_rows(new, F.concat(F.col("batch_name"), F.lit(".json")), F.lit(loaded_at).cast("timestamp"))
     appending.append_to_store(rows, store_path)
@@ -134,7 +167,7 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("n_failed"),
     ).first()
     n_rows = appended.count()
-    checkpoint = summary["first_failed"] or to_date
+    checkpoint = min(filter(None, [summary["first_failed"], _first_open_day(windows_of_run, from_date, to_date), to_date]))
     ledger_row = spark.createDataFrame(
         [(run_id, from_date.isoformat(), checkpoint.isoformat(), store_path, n_rows, summary["n_failed"], dt.datetime.now(dt.timezone.utc))],
         "run_id string, from_date string, to_date string, data_file_path string, n_rows bigint, n_failed_windows bigint, written_at timestamp",

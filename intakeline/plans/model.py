@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeline.contract import KEY
+from intakeline.contract import KEY, TARGET
 from intakeline.operators import features as fx
 from intakeline.operators import model as mx
 from intakeline.plans.common import contract, store
@@ -34,13 +34,15 @@ def test_rows(df: DataFrame) -> DataFrame:
 
 
 def train_and_save(df: DataFrame, model_dir: str) -> PipelineModel:
-    """Fit on training rows, save, reload, and check the reload scores held-out rows identically."""
+    """Fit on training rows and save under ``model_dir``, once a copy saved aside scores held-out rows identically."""
     fitted = mx.fit_classifier(df)
-    fitted.write().overwrite().save(model_dir)
-    reloaded = PipelineModel.load(model_dir)
+    aside = run_folder(df.sparkSession, "model_candidates")
+    fitted.save(aside)
+    reloaded = PipelineModel.load(aside)
     gap = mx.max_probability_gap(fitted, reloaded, test_rows(df))
     if gap > RELOAD_TOLERANCE:
         raise ModelCheckError(f"reloaded model differs by {gap}")
+    reloaded.write().overwrite().save(model_dir)
     return reloaded
 
 
@@ -53,12 +55,12 @@ def model_location(spark: SparkSession, folder: str) -> str:
     """Where the model of the store in ``folder`` is saved: keyed by the store's content.
 
     One aggregate gives the row count, the last load time and an
-    order-independent checksum of (complaint_id, source_file, loaded_at), so
-    the key changes whenever rows are appended or rewritten, without listing
+    order-independent checksum of each row's keys, label and model inputs, so
+    the key changes whenever rows are appended or corrected, without listing
     the store's files on the driver.
     """
     df = store(spark, folder)
-    checksum = F.sum(F.xxhash64("complaint_id", "source_file", "loaded_at").cast("decimal(38,0)"))
+    checksum = F.sum(F.xxhash64("complaint_id", "source_file", "loaded_at", TARGET, *mx.INPUT_COLUMNS).cast("decimal(38,0)"))
     state = df.agg(
         F.count(F.lit(1)).alias("n"), F.max("loaded_at").cast("string").alias("last"), checksum.cast("string").alias("sum")
     ).first()

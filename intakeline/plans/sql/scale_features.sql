@@ -51,7 +51,7 @@ base AS (
   WHERE value IS NOT NULL AND value <> 0
 ), n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM t),
 dev AS (
-  SELECT feature, sqrt(greatest((sum(value * value) - sum(value) * sum(value) / (SELECT n FROM n)) / ((SELECT n FROM n) - 1), 0)) AS std
+  SELECT feature, sqrt((var_pop(value) * count(*) + avg(value) * avg(value) * count(*) * ((SELECT n FROM n) - count(*)) / (SELECT n FROM n)) / ((SELECT n FROM n) - 1)) AS std
   FROM fv JOIN base USING (rid) WHERE base.is_train GROUP BY feature
 )
 SELECT base.complaint_id, base.source_file, base.loaded_at, fv.feature, fv.value,

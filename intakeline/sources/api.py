@@ -6,7 +6,8 @@ concurrent requests.  A bad answer (transport error, non-2xx status, or a body
 that is not a JSON array of objects) is retried until the attempt limit; every
 attempt is kept as one answer row.  The wait before a retry is the server's
 Retry-After header, else the first number in the body plus two seconds, and is
-always capped.
+capped.  A server that asks for a longer wait in its Retry-After header ends the
+window's attempts: a later run fetches it.
 
 Fetching is a side effect: write the answers once and read the stored copy.
 """
@@ -14,6 +15,7 @@ Fetching is a side effect: write the answers once and read the stored copy.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import re
 import time
@@ -46,18 +48,25 @@ def http_get(url: str, timeout_s: float, headers: dict) -> tuple[int | None, str
             status = getattr(response, "status", None)
             return (200 if status is None else int(status)), body, None
     except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+        try:
+            body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+        except (http.client.HTTPException, OSError):
+            body = None
         retry = err.headers.get("Retry-After") if err.headers is not None else None
         return err.code, body, float(retry) if retry and retry.isdigit() else None
-    except (urllib.error.URLError, OSError, ValueError):
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
         return None, None, None
 
 
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def is_good_answer(status: int | None, body: str | None) -> bool:
     if status is None or not 200 <= status <= 299 or body is None:
         return False
     try:
-        parsed = json.loads(body)
+        parsed = json.loads(body, parse_constant=_not_json)
     except ValueError:
         return False
     return isinstance(parsed, list) and all(isinstance(e, dict) for e in parsed)
@@ -74,8 +83,8 @@ def wait_hint(body: str | None) -> float | None:
 def _fetcher(run_id: str, attempts: int, timeout_s: float, max_wait_s: float, headers: dict, get: Callable, sleep: Callable):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tasks in batches:
-            rows = []
             for task in tasks.itertuples(index=False):
+                rows = []
                 for attempt in range(1, attempts + 1):
                     status, body, retry_after = get(task.url, timeout_s, headers)
                     rows.append(
@@ -84,14 +93,16 @@ def _fetcher(run_id: str, attempts: int, timeout_s: float, max_wait_s: float, he
                     )
                     if is_good_answer(status, body):
                         break
+                    if retry_after is not None and retry_after > max_wait_s:
+                        break
                     if attempt < attempts:
                         wait = retry_after if retry_after is not None else wait_hint(body)
                         if wait:
                             sleep(min(wait, max_wait_s))
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWER_SCHEMA.split(", ")])
-            frame["attempt"] = frame["attempt"].astype("int32")
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in ANSWER_SCHEMA.split(", ")])
+                frame["attempt"] = frame["attempt"].astype("int32")
+                frame["status"] = frame["status"].astype("Int32")
+                yield frame
 
     return fetch
 

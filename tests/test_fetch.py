@@ -112,3 +112,18 @@ def test_lenient_json_is_not_a_good_answer(spark):
     files = spark.createDataFrame([(i, f"f{i}", None, b) for i, b in enumerate(bodies)], "file_id bigint, file_name string, written_at timestamp, content string")
     reasons = {r["file_id"]: r["reason"] for r in landing.corrupt_files(files).collect()}
     assert reasons == {0: "unparseable", 1: "unparseable", 2: "unparseable"}
+
+
+def test_long_wait_leaves_the_window_and_a_cut_off_answer_is_retried():
+    import http.client
+    from unittest import mock
+
+    import pandas as pd
+
+    asked = []
+    task = pd.DataFrame([(None, None, "u", "b")], columns=["window_start", "window_end", "url", "batch_name"])
+    refusing = api._fetcher("r", 6, 1.0, 60.0, {}, lambda *a: asked.append(a) or (429, "{}", 600.0), lambda s: None)
+    assert len(next(refusing(iter([task])))) == 1 and len(asked) == 1
+    with mock.patch("urllib.request.urlopen", side_effect=http.client.IncompleteRead(b"[")):
+        assert api.http_get("http://example.invalid", 1.0, {}) == (None, None, None)
+    assert not api.is_good_answer(200, '[{"a": NaN}]')

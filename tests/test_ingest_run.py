@@ -122,3 +122,24 @@ def test_checkpoint_overrides_a_later_start_unless_backfilling(spark, scratch):
         answers, empty_store(spark), D(2023, 1, 15), D(2023, 1, 22), f"{scratch}/b", f"{scratch}/store2", ledger=ledger, resume=False
     )
     assert [r["complaint_id"] for r in backfill.collect()] == ["2"]
+
+
+def test_checkpoint_stops_at_a_day_never_asked_for(spark, scratch):
+    # Made-up answers: nothing was fetched for 8 to 15 January.
+    rows = [answer(1, "g", D(2023, 1, 1), D(2023, 1, 8), 1, 200, body({"complaint_id": "1", "date_received": "2023-01-02"}), 1),
+            answer(2, "g", D(2023, 1, 15), D(2023, 1, 22), 1, 200, body({"complaint_id": "2", "date_received": "2023-01-16"}), 2)]
+    answers, store_path = spark.createDataFrame(rows, SCHEMA), f"{scratch}/store"
+    landing_store.ingest(answers, empty_store(spark), D(2023, 1, 1), D(2023, 1, 22), f"{scratch}/w", store_path, run_id="one")
+    assert spark.read.parquet(f"{scratch}/w/ledger").first()["to_date"] == "2023-01-08"
+    # The next run starts at the checkpoint that the first one left and stores nothing twice.
+    again = landing_store.ingest(answers, empty_store(spark), D(2023, 1, 1), D(2023, 1, 22), f"{scratch}/w", store_path, run_id="two")
+    assert again.count() == 0
+    assert spark.read.parquet(store_path).count() == 2
+    assert {r["from_date"] for r in spark.read.parquet(f"{scratch}/w/ledger").collect()} == {"2023-01-01", "2023-01-08"}
+
+
+def test_replayed_append_adds_nothing(spark, sf0001, scratch):
+    first = landing_store.append_store(spark, sf0001, f"{scratch}/store").count()
+    assert first > 0
+    assert landing_store.append_store(spark, sf0001, f"{scratch}/store").count() == 0
+    assert spark.read.parquet(f"{scratch}/store").count() == first
