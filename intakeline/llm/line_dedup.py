@@ -3,7 +3,8 @@
 The corpus is read as sequences of line identities.  Prefix doubling names every run
 of 1, 2 and 4 lines by its first occurrence: two runs get the same name exactly when
 their halves have the same names, so each step joins names instead of texts, and
-runs that occur once drop out at once.  Equal names are the intervals of the suffix
+runs that occur once drop out at once.  Runs of 3 lines are named by the two
+overlapping runs of 2 in them.  Equal names are the intervals of the suffix
 array whose common prefix has at least that many lines.  A run with at least
 ``least_words`` words, or of 4 lines, is deleted wherever it isn't the first; longer
 runs are covered by overlapping ones, which gives the maximal repeated runs.
@@ -17,6 +18,8 @@ Rows with a NULL id are returned as they are.  Only Spark expressions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,8 @@ from intakeline.llm.quality_rules import BLANKS
 from intakeline.session import run_folder
 
 LEAST_WORDS = 30
-DOUBLINGS = 2
+#: Lines of a run, lines of the runs that it is made of, and how far apart these start.
+STEPS = ((2, 1, 1), (3, 2, 1), (4, 2, 2))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -51,30 +55,31 @@ def _name(rows: DataFrame, by: list[str]) -> DataFrame:
 def repeated_runs(docs: DataFrame, folder: str, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Later copies of repeated runs: ``doc``, first and last line number.
 
-    The names of each doubling are written under ``folder``, on shared storage, so
+    The names of each length are written under ``folder``, on shared storage, so
     that a lost executor costs one step and not all of them.
     """
     spark = docs.sparkSession
-    runs, found = _name(_lines(docs, key, text), ["code", "code2"]).withColumn("last", F.col("at")), None
-    for step in range(DOUBLINGS + 1):
-        runs.dropDuplicates(["doc", "place"]).write.parquet(f"{folder}/names-{step}")
-        runs = spark.read.parquet(f"{folder}/names-{step}")
-        long_enough = F.lit(True) if step == DOUBLINGS else F.col("words") >= least_words
-        later = runs.where(long_enough & (F.col("name") != F.struct("doc", "place"))).select("doc", "at", "last")
-        found = later if found is None else found.union(later)
-        if step < DOUBLINGS:
-            half = 1 << step
-            order = Window.partitionBy("doc").orderBy("place").rangeBetween(half, half)
-            follow = F.first(F.struct("name", "last", "words")).over(order)
-            joined = runs.withColumn("next", follow).where("next IS NOT NULL")
-            runs = _name(
-                joined.select(
-                    "doc", "place", "at", F.col("next.last").alias("last"), (F.col("words") + F.col("next.words")).alias("words"),
-                    F.col("name").alias("left"), F.col("next.name").alias("right"),
-                ),
-                ["left", "right"],
-            )
-    return found
+
+    def kept(runs: DataFrame, size: int) -> DataFrame:
+        runs.dropDuplicates(["doc", "place"]).write.parquet(f"{folder}/names-{size}")
+        return spark.read.parquet(f"{folder}/names-{size}")
+
+    lines = _name(_lines(docs, key, text), ["code", "code2"]).withColumns({"last": F.col("at"), "last_words": F.col("words")})
+    named = {1: kept(lines, 1)}
+    for size, part, apart in STEPS:
+        order = Window.partitionBy("doc").orderBy("place").rangeBetween(apart, apart)
+        joined = named[part].withColumn("next", F.first(F.struct("name", "last", "words", "last_words")).over(order)).where("next IS NOT NULL")
+        added = "next.words" if apart == part else "next.last_words"
+        runs = joined.select(
+            "doc", "place", "at", F.col("next.last").alias("last"), (F.col("words") + F.col(added)).alias("words"),
+            F.col("next.last_words").alias("last_words"), F.col("name").alias("left"), F.col("next.name").alias("right"),
+        )
+        named[size] = kept(_name(runs, ["left", "right"]), size)
+    later = [
+        runs.where((F.lit(size == max(named)) | (F.col("words") >= least_words)) & (F.col("name") != F.struct("doc", "place"))).select("doc", "at", "last")
+        for size, runs in named.items()
+    ]
+    return reduce(DataFrame.union, later)
 
 
 def drop_repeated_lines(docs: DataFrame, folder: str, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:

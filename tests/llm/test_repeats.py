@@ -65,7 +65,7 @@ def test_empty_tables(spark, scratch):
 def _without_repeated_runs(rows: list[tuple], least_words: int) -> dict:
     spoken = {i: [(k, x) for k, x in enumerate((t or "").split("\n")) if re.search(r"[^\x20\x09-\x0D]", x)] for i, t in rows}
     gone = defaultdict(set)
-    for size in (1, 2, 4):
+    for size in (1, 2, 3, 4):
         seen = set()
         for i in sorted(spoken):
             for k in range(len(spoken[i]) - size + 1):
