@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables.
 
-    python -m intakeline <job> <tables_folder> [--output PATH] [--show N] [--master URL]
+    python -m intakeline <job> <tables_folder> [--output PATH] [--show N] [--master URL] [--url TEMPLATE]
 
 With ``--output`` the job's rows are written there as Parquet (never over an
 existing folder); otherwise the first rows are shown.  ``python -m intakeline
@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from intakeline.plans import features, ingestion, landing_store, loading, model, store, streams, validation
+from intakeline.plans import features, ingestion, landing_store, loading, model, range_load, store, streams, validation
 
-_MODULES = (validation, ingestion, landing_store, loading, store, features, model, streams)
+_MODULES = (validation, ingestion, landing_store, range_load, loading, store, features, model, streams)
 
 
 def jobs() -> dict:
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--url", help="request URL of the complaint service, with [from_date] and [to_date] for a window's dates")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -46,10 +47,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
+    takes_url = inspect.signature(available[args.job]).parameters.get("url_template")
+    if takes_url and takes_url.default is inspect.Parameter.empty and not args.url:
+        parser.error(f"{args.job} needs --url")
     from intakeline.session import build_session
 
     spark = build_session(f"intakeline-{args.job}", master=args.master)
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **({"url_template": args.url} if takes_url and args.url else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -16,7 +16,9 @@ from intakeline.functions.json_records import is_object, json_elements, json_typ
 
 
 def parsed(landing: DataFrame) -> DataFrame:
-    """Add ``elements`` (the parsed array or NULL) and ``readable``."""
+    """Add ``elements`` (the parsed array or NULL) and ``readable``; a table that has them is returned as it is."""
+    if {"elements", "readable"} <= set(landing.columns):
+        return landing
     p = landing.withColumn("elements", json_elements("content"))
     readable = F.col("elements").isNotNull() & F.coalesce(F.forall("elements", is_object), F.lit(False))
     return p.withColumn("readable", readable)

@@ -175,6 +175,37 @@ def category_variants(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def cleaning_rules(stored: DataFrame, pending: DataFrame, columns: list[str]) -> DataFrame:
+    """Each value that isn't its category's canonical spelling: column_name, value, canonical, n_rows.
+
+    Values are spellings of one category when they differ only in case, white space or
+    apostrophes.  The spelling that most stored rows hold is canonical; of a category that
+    isn't stored, the one most pending rows hold; the least in code-point order of equals.
+    """
+
+    def values(df: DataFrame, is_stored: bool) -> DataFrame:
+        held = [F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns if c in df.columns]
+        return df.select(F.explode(F.array(*held)).alias("p")).select("p.*", F.lit(is_stored).alias("stored"))
+
+    both = values(stored, True).union(values(pending, False)).where("value IS NOT NULL")
+    counts = both.groupBy("column_name", "value").agg(F.count_if("stored").alias("n_stored"), F.count("*").alias("n_rows"))
+    spaced = F.trim(F.regexp_replace("value", "[\\s\\u00A0]+", " "))
+    keyed = counts.withColumn("category", F.lower(F.replace(spaced, F.lit("’"), F.lit("'"))))
+    rank = F.struct(-F.col("n_stored"), F.when(F.col("n_stored") == 0, -F.col("n_rows")), "value")
+    canonical = keyed.groupBy("column_name", "category").agg(F.min_by("value", rank).alias("canonical"))
+    return keyed.join(canonical, ["column_name", "category"]).where("value <> canonical").select("column_name", "value", "canonical", "n_rows")
+
+
+def apply_cleaning_rules(df: DataFrame, rules: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with stray spellings replaced.  Read ``rules`` from a written table: Spark then knows
+    its size, and broadcasts it only if it is small."""
+    cleaned = df
+    for name in [c for c in columns if c in df.columns]:
+        own = rules.where(F.col("column_name") == name).select(F.col("value").alias(name), F.col("canonical").alias("_canonical"))
+        cleaned = cleaned.join(own, name, "left").withColumn(name, F.coalesce("_canonical", name)).drop("_canonical")
+    return cleaned.select(*[col(c) for c in df.columns])
+
+
 def dispute_rate_by(df: DataFrame, group: str) -> DataFrame:
     """Labelled rows, disputed rows and the dispute rate per value of ``group`` (NULL is one group)."""
     labelled = df.where(F.coalesce(F.col("consumer_disputed").isin(list(LABELS)), F.lit(False)))

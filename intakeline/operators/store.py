@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from intakeline.contract import KEY, RECORD_FIELDS
 from intakeline.functions.dates import leading_date, received_month, strict_date
 
-_BATCH_FILE = r"^[A-Za-z0-9]+_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
+_BATCH_FILE = r"^.+_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 
 
 def batch_window(source_file: Column) -> tuple[Column, Column]:
@@ -121,6 +121,42 @@ def late_arrivals(store: DataFrame) -> DataFrame:
     ).dropDuplicates([KEY, "source_file", "loaded_at"])
 
 
+def weekly_volume(store: DataFrame) -> DataFrame:
+    """Rows and complaints received per ISO week and weekday, and the share of complaints that came late.
+
+    A complaint came late when every row of it with that date sits in a file whose window
+    starts later.  Rows without a real date form one row without week and share.
+    """
+    opens, _ = batch_window(F.col("source_file"))
+    day = leading_date("date_received")
+    rows = store.select(KEY, day.alias("day"), F.coalesce(day < opens, F.lit(False)).alias("late"))
+    complaints = rows.groupBy("day", KEY).agg(F.count("*").alias("n"), F.every("late").alias("late"))
+    days = complaints.groupBy("day").agg(F.sum("n").alias("n_rows"), F.count(KEY).alias("n_complaints"), F.count_if("late").alias("n_late"))
+    part = lambda field: F.extract(F.lit(field), "day").cast("int")
+    return days.select(
+        part("YEAROFWEEK").alias("iso_year"), part("WEEK").alias("iso_week"), part("DAYOFWEEK_ISO").alias("weekday"), "n_rows", "n_complaints",
+        F.when(F.col("day").isNotNull(), F.col("n_late") / F.col("n_complaints")).alias("late_share"),
+    )
+
+
+def reconcile(answered: DataFrame, store: DataFrame) -> DataFrame:
+    """Compare the newest answered record of each complaint with its current version in the store.
+
+    ``status`` is 'missing', 'changed' or 'same'; ``changed_fields`` names the fields that
+    differ, in the store's column order.  Complaints that only the store holds give no row.
+    """
+    fields = [c for c in store.columns if c in RECORD_FIELDS and c != KEY]
+    newest = answered.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.max_by(F.struct("response_id", *fields), F.struct("fetched_at", "response_id", "position")).alias("new")
+    )
+    current = latest_versions(store).select(KEY, F.struct(*fields).alias("old"))
+    differing = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in fields]
+    changed = F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    both = newest.join(current, KEY, "left").withColumn("changed_fields", changed)
+    status = F.when(F.col("old").isNull(), "missing").when(F.size("changed_fields") > 0, "changed").otherwise("same")
+    return both.select(KEY, "new.response_id", status.alias("status"), "changed_fields")
+
+
 def with_received_month(store: DataFrame, date_col: str = "date_received") -> DataFrame:
     return store.withColumn("received_month", received_month(date_col))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeline.operators import landing, responses
-from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, read_table
+from intakeline.session import run_folder
+from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, read_table, read_written
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,9 +17,15 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LANDING_FILES)
 
 
-def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Bad fetch answers with reason and wait hint."""
-    return responses.quarantine(_responses(spark, folder))
+def quarantine_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bad fetch answers with reason and wait hint, appended to the dead-letter table at ``output``.
+
+    An answer that the table holds already isn't appended again.  Returns the table.
+    """
+    target = output or f"{run_folder(spark, 'quarantine')}/responses"
+    bad = responses.quarantine(_responses(spark, folder))
+    bad.join(read_written(spark, target, "response_id bigint"), "response_id", "left_anti").write.mode("append").parquet(target)
+    return spark.read.schema(bad.schema).parquet(target)
 
 
 def window_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:

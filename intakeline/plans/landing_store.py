@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeline.contract import KEY, RECORD_FIELDS
@@ -16,7 +15,7 @@ from intakeline.operators.ledger import DEFAULT_FLOOR, incremental_slice
 from intakeline.plans.common import store
 from intakeline.session import new_run_id, run_folder
 from intakeline.sources import files
-from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, LOAD_LEDGER, read_table
+from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, LOAD_LEDGER, read_table, read_written
 
 
 def write_landing_files(responses_df: DataFrame, landing_dir: str, manifest_path: str) -> DataFrame:
@@ -42,21 +41,15 @@ def write_landing(spark: SparkSession, folder: str, output: str | None = None) -
     return write_landing_files(read_table(spark, folder, API_RESPONSES), f"{base}/files", f"{base}/_manifest")
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``; an empty one before the first write."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path).select(empty.columns)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty
-
-
-def _new_complaints(batch: DataFrame, existing_store: DataFrame, target: str) -> DataFrame:
-    """Rows of ``batch`` that neither the existing store nor the one being written holds."""
-    written = _existing(batch.sparkSession, target, f"{KEY} string")
-    return appending.not_yet_stored(batch, existing_store.select(KEY).unionByName(written))
+def append_new(batch: DataFrame, existing_store: DataFrame, target: str, source_file: Column) -> DataFrame:
+    """Append the rows of ``batch`` that neither the existing store nor ``target`` holds; those rows, read back."""
+    spark = batch.sparkSession
+    written = read_written(spark, target, f"{KEY} string")
+    new = appending.not_yet_stored(batch, existing_store.select(KEY).unionByName(written))
+    loaded_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    rows = appending.as_store_rows(new, source_file, loaded_at)
+    appending.append_to_store(rows, target)
+    return spark.read.schema(rows.schema).parquet(target).where(F.col("loaded_at") == loaded_at)
 
 
 def append_store(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
@@ -68,12 +61,7 @@ def append_store(spark: SparkSession, folder: str, store_path: str | None = None
     target = store_path or f"{run_folder(spark, 'append')}/complaints"
     batch = landing.read_records(read_table(spark, folder, LANDING_FILES), keep=["written_at"])
     best = appending.first_versions(batch, ["written_at", "file_id", "position"], ["file_name"])
-    new = _new_complaints(best, store(spark, folder), target)
-    loaded_at = dt.datetime.now(dt.timezone.utc)
-    rows = appending.as_store_rows(new, F.col("file_name"), F.lit(loaded_at).cast("timestamp"))
-    appending.append_to_store(rows, target)
-    back = spark.read.schema(rows.schema).parquet(target).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp"))
-    return back.select(*RECORD_FIELDS, "source_file")
+    return append_new(best, store(spark, folder), target, F.col("file_name")).select(*RECORD_FIELDS, "source_file")
 
 
 LEDGER_RANGES = "data_file_path string, from_date string, to_date string"
@@ -123,7 +111,7 @@ def ingest(
     if from_date > to_date:
         raise ValueError(f"reversed range: {from_date} > {to_date}")
     if resume:
-        runs = _existing(spark, f"{work}/ledger", LEDGER_RANGES)
+        runs = read_written(spark, f"{work}/ledger", LEDGER_RANGES)
         if ledger is not None:
             runs = runs.unionByName(ledger.select(runs.columns))
         plan = incremental_slice(
@@ -147,7 +135,7 @@ def ingest(
 def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, store_path, run_id) -> DataFrame:
     # Quarantine and ledger rows sit in a partition per ingestion run, so rerunning a
     # run id replaces its rows; landing files are rewritten and the append is keyed.
-    _write_run_partition(responses.quarantine(in_range).withColumn("ingest_run_id", F.lit(run_id)), f"{work}/quarantine")
+    write_run(responses.quarantine(in_range), run_id, f"{work}/quarantine")
     written = files.write_named_files(appending.latest_batch_files(in_range), f"{work}/landing")
     written.write.mode("append").parquet(f"{work}/landing_manifest")
 
@@ -155,11 +143,7 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
     day = leading_date("date_received")
     dated = records.where((day >= F.lit(from_date)) & (day < F.lit(to_date)))
     best = appending.first_versions(dated, ["fetched_at", "response_id", "position"], ["batch_name"])
-    new = _new_complaints(best, existing_store, store_path)
-    loaded_at = dt.datetime.now(dt.timezone.utc)
-    rows = appending.as_store_rows(new, F.concat(F.col("batch_name"), F.lit(".json")), F.lit(loaded_at).cast("timestamp"))
-    appending.append_to_store(rows, store_path)
-    appended = spark.read.schema(rows.schema).parquet(store_path).where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp"))
+    appended = append_new(best, existing_store, store_path, F.concat("batch_name", F.lit(".json")))
 
     windows_of_run = responses.run_windows(in_range.withColumn("run_id", F.lit(run_id)))
     summary = windows_of_run.agg(
@@ -172,12 +156,13 @@ def _ingest_parsed(spark, in_range, existing_store, from_date, to_date, work, st
         [(run_id, from_date.isoformat(), checkpoint.isoformat(), store_path, n_rows, summary["n_failed"], dt.datetime.now(dt.timezone.utc))],
         "run_id string, from_date string, to_date string, data_file_path string, n_rows bigint, n_failed_windows bigint, written_at timestamp",
     )
-    _write_run_partition(ledger_row.withColumn("ingest_run_id", F.lit(run_id)), f"{work}/ledger")
+    write_run(ledger_row, run_id, f"{work}/ledger")
     return appended.select(*RECORD_FIELDS, F.regexp_replace("source_file", r"\.json$", "").alias("batch_name"))
 
 
-def _write_run_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_run_id").parquet(path)
+def write_run(df: DataFrame, run_id: str, path: str) -> None:
+    """Write the rows of one run as a partition of their own, which a rerun replaces."""
+    df.withColumn("ingest_run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_run_id").parquet(path)
 
 
 def response_span(responses_df: DataFrame) -> tuple[dt.date, dt.date]:

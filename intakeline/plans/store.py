@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from intakeline.operators import responses
 from intakeline.operators import store as ops
 from intakeline.operators.appending import by_month_files
 from intakeline.plans.common import store
 from intakeline.session import run_folder
+from intakeline.sources.tables import API_RESPONSES, read_table
 
 
 def upsert_latest_version(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -41,6 +43,17 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return ops.late_arrivals(store(spark, folder))
 
 
+def intake_volume_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints received per ISO week and weekday, with the share arriving late: the load that fetch windows carry."""
+    return ops.weekly_volume(store(spark, folder))
+
+
+def reconcile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Complaints that the service answered but ingestion lost, and revisions that the store never took over."""
+    answered = responses.unwrap_records(read_table(spark, folder, API_RESPONSES), keep=["fetched_at"])
+    return ops.reconcile(answered, store(spark, folder))
+
+
 def partition_store_by_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rewrite the store partitioned by received month and report each partition.
 

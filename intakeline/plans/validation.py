@@ -17,6 +17,7 @@ from intakeline.functions.dates import received_month
 from intakeline.operators import profiling, quality, split
 from intakeline.plans.common import all_columns, contract, record_columns, store
 from intakeline.session import run_folder
+from intakeline.sources.tables import COMPLAINT_RECORDS, PENDING_COMPLAINTS, read_table
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +147,8 @@ def validate_store(
     The profile is one scan and comes back to the driver as one row per column;
     the two writes are one scan each.  A required column that is absent or too
     sparse raises ``ValidationError`` before anything is written.  The accepted
-    set is written with ``errorifexists`` so a run never replaces earlier output.
+    set is written first, with ``errorifexists``: a repeated run fails there, before
+    it could append its rejected rows again.
     """
     spark = df.sparkSession
     columns = record_columns(df)
@@ -161,8 +163,8 @@ def validate_store(
     if problems:
         raise ValidationError("required columns failed: " + ", ".join(problems) + f"; found {df.columns}")
     accepted, rejected = split.split_by_verdict(report, keep_key)
-    split.rejected_columns(df, rejected).write.mode("append").parquet(f"{output_folder}/rejected_data")
     split.accepted_columns(df, accepted).write.mode("errorifexists").parquet(f"{output_folder}/accepted_data")
+    split.rejected_columns(df, rejected).write.mode("append").parquet(f"{output_folder}/rejected_data")
     rows = [
         (
             r["column_name"],
@@ -187,8 +189,6 @@ def run_validation(spark: SparkSession, folder: str, output_folder: str | None =
     )
 
 
-
-
 # Text columns whose values act as categories.
 VARIANT_COLUMNS = [
     "product", "company", "state", "company_response", "consumer_consent_provided",
@@ -202,6 +202,27 @@ def category_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.category_variants(store(spark, folder), VARIANT_COLUMNS)
 
 
+# Categories that cleaning rules cover; the label exists in the store only.
+CLEANED_COLUMNS = [
+    "company", "product", "issue", "state", "company_response", "consumer_consent_provided", "submitted_via", "consumer_disputed",
+]
+
+
+def category_cleaning_rules(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The canonical spelling of each stray category value, so that variants stop being unseen values.
+
+    Writes the rules, and both the store and the pending complaints with the rules
+    applied, under ``output``; returns the rules, read back.
+    """
+    base = output or run_folder(spark, "category_cleaning")
+    stored, pending = store(spark, folder), read_table(spark, folder, PENDING_COMPLAINTS)
+    quality.cleaning_rules(stored, pending, CLEANED_COLUMNS).write.parquet(f"{base}/rules")
+    rules = spark.read.parquet(f"{base}/rules")
+    for name, table in ((COMPLAINT_RECORDS, stored), (PENDING_COMPLAINTS, pending)):
+        quality.apply_cleaning_rules(table, rules, CLEANED_COLUMNS).write.parquet(f"{base}/{name}")
+    return rules
+
+
 def dispute_rate_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Dispute rate of labelled complaints per company, and each company's share of the labels."""
     return quality.dispute_rate_by(store(spark, folder), "company")
