@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from intakeline.plans import validation
 from tests.oracle import assert_same, sql_text
@@ -172,3 +173,11 @@ def test_dispute_rates_and_variants_hold_their_laws(spark, tables):
         assert len(rows) == rows[0]["n_variants"] >= 2
         assert len({r["value"] for r in rows}) == len(rows)
         assert {" ".join(r["value"].replace(" ", " ").split()).lower().replace("’", "'").replace("‘", "'") for r in rows} == {rows[0]["normalised_value"]}
+
+
+def test_repeated_run_fails_before_it_writes(spark, sf0001, scratch):
+    validation.run_validation(spark, sf0001, scratch)
+    rejected = spark.read.parquet(f"{scratch}/rejected_data").count()
+    with pytest.raises(AnalysisException):
+        validation.run_validation(spark, sf0001, scratch)
+    assert spark.read.parquet(f"{scratch}/rejected_data").count() == rejected
