@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from intakeline.llm.textbytes import blocks, hash_words
 
-BLOCK_ITEMS = 1000
 LEAST_WORDS = 5
 RANK = 256
+#: No more passages than dimensions: every passage of a block then lies wholly in its latent space.
+BLOCK_ITEMS = RANK
 WINDOW, STEP = 32, 16
 NEAR = 0.3
 #: Share of a passage's words, in order, that makes a quote; and a paraphrase that also has the answer.

@@ -1,5 +1,7 @@
 """Benchmark passages found in documents that quote, bury or reword them; clean ones left alone."""
 
+import random
+
 from intakeline.llm import decontamination
 from tests.llm.texts import ODD, made_up_texts
 
@@ -22,6 +24,21 @@ def test_quotes_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} >= {(i, i // 10) for i in want}
 
 
+def test_every_passage_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(11)
+    words = [f"word{k}" for k in range(5000)]
+    rows, items = [], []
+    for i in range(1100):
+        item = rng.choices(words, k=30)
+        items.append((i, " ".join(item), " ".join(item[:2])))
+        reworded = [w if j % 3 < 2 else rng.choice(words) for j, w in enumerate(item)]
+        rows.append((i, " ".join(rng.choices(words, k=i % 40) + reworded + rng.choices(words, k=40))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(1100)}
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "some words that stand here")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words that stand here")], "item_id long, text string")
