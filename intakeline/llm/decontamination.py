@@ -1,16 +1,17 @@
 """Benchmark decontamination: find documents that quote or paraphrase benchmark passages.
 
 1. One pass counts in how many documents each benchmark word occurs.
-2. A randomised SVD of the TF-IDF benchmark passages, summed by Spark over their rows,
-   gives a latent space in which every passage is a short vector.
-3. One pass folds overlapping word windows of all documents into that space.  Windows
-   near a passage by cosine are compared word by word in the same task: the longest
+2. Passages longer than ``PART`` words are cut into overlapping parts, so that a window of
+   a copy always has much of some part.  A randomised SVD of the TF-IDF parts, multiplied
+   by Spark over their rows, gives a latent space in which every part is a short vector.
+3. One pass folds overlapping word windows of all documents into that space.  Around windows
+   near a part by cosine, the whole passage is compared word by word in the same task: the longest
    common subsequence must hold most of the passage, or half of it together with the
    passage's answer.  Where the benchmark has no ``answer`` column, the third of the
    passage's words that is rarest in the corpus stands for it.
 
-The benchmark is the query set: it is worked through in blocks of ``BLOCK_ITEMS``
-passages, whose model (a few MB) is shipped to every task.  Passages of fewer than
+The benchmark is the query set: it is worked through in blocks of ``BLOCK_PARTS``
+parts, whose model (a few MB) is shipped to every task.  Passages of fewer than
 ``LEAST_WORDS`` words are left out, as they occur by chance.  NULL and empty texts match
 nothing.  Rows that share a document id are taken for one document.
 """
@@ -29,9 +30,11 @@ from intakeline.llm.textbytes import blocks, hash_words
 
 LEAST_WORDS = 5
 RANK = 256
-#: No more passages than dimensions: every passage of a block then lies wholly in its latent space.
-BLOCK_ITEMS = RANK
+#: No more parts than dimensions: every part of a block then lies wholly in its latent space.
+BLOCK_PARTS = RANK
 WINDOW, STEP = 32, 16
+#: Parts overlap by a window, so every window's length of a passage lies wholly in one of them.
+PART = 2 * WINDOW
 NEAR = 0.3
 #: Share of a passage's words, in order, that makes a quote; and a paraphrase that also has the answer.
 QUOTED, PARAPHRASED, ANSWERED = 0.75, 0.5, 0.8
@@ -46,6 +49,8 @@ class Passages(NamedTuple):
     strange: float
     basis: np.ndarray
     vectors: np.ndarray
+    #: Which passage each vector is a part of.
+    owners: np.ndarray
 
 
 def _word_hashes(texts: list[str | None]) -> list[np.ndarray]:
@@ -94,10 +99,9 @@ def _latent_basis(spark: SparkSession, rows: list[tuple[list[int], list[float]]]
             ends = np.arange(len(at) + 1, dtype=np.int32) * basis.shape[1]
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.ListArray.from_arrays(ends, total[at].ravel())], ["word", "row"])
 
-        out = np.zeros_like(basis)
-        sums = F.array(*[F.sum(F.col("row")[k]) for k in range(basis.shape[1])])
-        for word, row in table.mapInArrow(multiply, "word long, row array<double>").groupBy("word").agg(sums).collect():
-            out[word] = row
+        # A block's parts have at most RANK * PART words, so the tasks' sums are small.
+        out, sums = np.zeros_like(basis), table.mapInArrow(multiply, "word long, row array<double>").toArrow()
+        np.add.at(out, sums["word"].to_numpy(), sums["row"].combine_chunks().flatten().to_numpy().reshape(-1, basis.shape[1]))
         return out
 
     start = np.random.default_rng(7).standard_normal((n_words, rank))
@@ -106,27 +110,44 @@ def _latent_basis(spark: SparkSession, rows: list[tuple[list[int], list[float]]]
     return sketch @ np.linalg.eigh(small)[1][:, ::-1]
 
 
-def fit(docs: DataFrame, items: list, text: str = "text") -> Passages | None:
-    """Model of one block of (id, text, answer or None) passages; None when all are too short."""
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """The passage itself, or overlapping parts of a long one."""
+    return [words[k : k + PART] for k in range(0, max(1, len(words) - WINDOW), PART - WINDOW)]
+
+
+def fit(docs: DataFrame, items: list, text: str = "text") -> Iterator[Passages]:
+    """Models of (id, text, answer or None) passages, one per block of parts; passages that are too short are left out."""
     found = [(i, w, a) for (i, _, _), w, a in zip(items, _word_hashes([x[1] for x in items]), _word_hashes([x[2] for x in items])) if len(w) >= LEAST_WORDS]
     if not found:
-        return None
+        return
     ids, words, answers = map(list, zip(*found))
     vocabulary = np.unique(np.concatenate(words))
     counts, n_docs = _document_counts(docs, vocabulary, text)
     idf = np.log((n_docs + 1) / (counts + 1)) + 0.1
+    for k, w in enumerate(words):
+        if not len(answers[k]):
+            kinds = np.unique(w)
+            answers[k] = kinds[np.argsort(-idf[np.searchsorted(vocabulary, kinds)], kind="stable")[: max(1, len(kinds) // 3)]]
+    parts = [(k, part) for k, w in enumerate(words) for part in _parts(w)]
+    for start in range(0, len(parts), BLOCK_PARTS):
+        numbers, block = zip(*parts[start : start + BLOCK_PARTS])
+        own, owners = np.unique(numbers, return_inverse=True)
+        known = np.unique(np.concatenate(block))
+        weights = idf[np.searchsorted(vocabulary, known)]
+        basis, vectors = _latent_space(docs.sparkSession, block, known, weights)
+        yield Passages([ids[k] for k in own], [words[k] for k in own], [answers[k] for k in own], known, weights, float(np.log(n_docs + 1)), basis, vectors, owners)
+
+
+def _latent_space(spark: SparkSession, parts: tuple[np.ndarray, ...], vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Latent vector of every word, and the unit vector of every part."""
     rows = []
-    for w in words:
+    for w in parts:
         at, n = np.unique(np.searchsorted(vocabulary, w), return_counts=True)
         rows.append((at.tolist(), (n * idf[at] / np.linalg.norm(n * idf[at])).tolist()))
-    basis = _latent_basis(docs.sparkSession, rows, len(vocabulary))
+    basis = _latent_basis(spark, rows, len(vocabulary))
     vectors = np.array([np.array(v) @ basis[at] for at, v in rows])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    for k, w in enumerate(words):
-        if not len(answers[k]):
-            kinds = np.unique(w)
-            answers[k] = kinds[np.argsort(-idf[np.searchsorted(vocabulary, kinds)], kind="stable")[: max(1, len(kinds) // 3)]]
-    return Passages(ids, words, answers, vocabulary, idf, float(np.log(n_docs + 1)), basis.astype(np.float32), vectors.astype(np.float32))
+    return basis.astype(np.float32), vectors.astype(np.float32)
 
 
 def common_subsequence(passage: np.ndarray, words: np.ndarray) -> int:
@@ -143,7 +164,7 @@ def common_subsequence(passage: np.ndarray, words: np.ndarray) -> int:
 
 
 def _near_windows(model: Passages, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, first word, passage) of windows that lie near a passage."""
+    """(row, first word, passage) of windows that lie near a part of a passage."""
     at = np.minimum(np.searchsorted(model.vocabulary, words), len(model.vocabulary) - 1)
     known = model.vocabulary[at] == words
     weight = np.where(known, model.idf[at], model.strange)
@@ -163,7 +184,8 @@ def _near_windows(model: Passages, words: np.ndarray, rows: np.ndarray) -> Itera
         for k in range(WINDOW):
             folded += model.basis[at[places[:, k]]] * (weight[places[:, k]] * inside[:, k])[:, None].astype(np.float32)
         cosine = folded @ model.vectors.T / np.sqrt(mass[last[part]] - mass[first[part]])[:, None]
-        for w, p in zip(*np.nonzero(cosine >= NEAR)):
+        w, p = np.nonzero(cosine >= NEAR)
+        for w, p in zip(*np.divmod(np.unique(w * len(model.words) + model.owners[p]), len(model.words))):
             yield int(row[part[w]]), int(first[part[w]]), int(p)
 
 
@@ -174,11 +196,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     items = sorted(benchmark.where("item_id IS NOT NULL").select("item_id", "text", answer).collect())
     kind, item_kind = (t.select(c).schema[0].dataType.simpleString() for t, c in ((docs, key), (benchmark, "item_id")))
     schema, found = f"doc {kind}, item_id {item_kind}, share double, first_word long", None
-    for start in range(0, len(items), BLOCK_ITEMS):
-        model = fit(docs, items[start : start + BLOCK_ITEMS], text)
-        if model is not None:
-            part = docs.select(key, text).mapInArrow(_searcher(model), schema)
-            found = part if found is None else found.union(part)
+    for model in fit(docs, items, text):
+        part = docs.select(key, text).mapInArrow(_searcher(model), schema)
+        found = part if found is None else found.union(part)
     if found is None:
         found = docs.sparkSession.createDataFrame([], schema)
     best = found.groupBy("doc", "item_id").agg(F.max(F.struct("share", "first_word")).alias("best"))

@@ -39,6 +39,17 @@ def test_every_passage_of_a_large_benchmark_is_found(spark):
     assert found == {(i, i) for i in range(1100)}
 
 
+def test_long_passages_are_found(spark):
+    rng = random.Random(12)
+    words = [f"word{k}" for k in range(5000)]
+    items = [rng.choices(words, k=n) for n in (64, 65, 96, 97, 500, 800, 1500, 9000)]
+    rows = [(i, " ".join(rng.choices(words, k=50 + i) + item + rng.choices(words, k=40))) for i, item in enumerate(items)]
+    docs = spark.createDataFrame([*rows, (99, " ".join(rng.choices(words, k=3000)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).where("share = 1").collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "some words that stand here")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words that stand here")], "item_id long, text string")
