@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeline.llm.textbytes import blocks
+from intakeline.llm.textbytes import blocks, letter_runs
 from intakeline.session import run_folder
 
 TEXT_BLOCK = 8 << 20
@@ -41,25 +41,6 @@ BLOCK_CELLS = 1 << 17
 #: Sources compared at a time with all others, and pairs of sets compared at once.
 SOURCES, PAIRS = 256, 1 << 20
 
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
-
-
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Row and dictionary-encoded term of every term of a block."""
-    inside = _LETTER[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    rows = offsets[:-1][offsets[:-1] < len(data)]
-    first[rows] = inside[rows]
-    starts = np.flatnonzero(first)
-    letters = _LOWER[data[inside]]
-    ends = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
-    terms = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
-    return np.searchsorted(offsets, starts, "right") - 1, terms.dictionary_encode()
-
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """``n`` occurrences in ``docs`` documents of each term, by ``lang`` and ``source``."""
@@ -69,7 +50,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
             langs, sources = (batch.column(k).dictionary_encode() for k in (0, 1))
             group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
             for at, data, offsets in blocks(batch.column(2), TEXT_BLOCK):
-                rows, terms = _terms(data, offsets)
+                rows, terms = letter_runs(data, offsets)
                 kinds = max(1, len(terms.dictionary))
                 seen, n = np.unique(rows * kinds + terms.indices.to_numpy(), return_counts=True)
                 cells, where = np.unique(group[at + seen // kinds] * kinds + seen % kinds, return_inverse=True)

@@ -35,6 +35,8 @@ _WORD_PLACE = mix(np.arange(9001, 9033, dtype=np.uint64) * np.uint64(0x9E3779B97
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -70,6 +72,20 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Row and text, with A-Z in lower case, of every run of letters and characters beyond ASCII."""
+    inside = _LETTER[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    rows = offsets[:-1][offsets[:-1] < len(data)]
+    first[rows] = inside[rows]
+    starts = np.flatnonzero(first)
+    letters = _LOWER[data[inside]]
+    ends = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
+    runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    return np.searchsorted(offsets, starts, "right") - 1, runs.dictionary_encode()
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of a block, and the index of each row's first word.
 

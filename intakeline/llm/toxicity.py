@@ -5,8 +5,8 @@ with a mark at both ends of a word, hashed into ``BUCKETS`` places.  Training re
 labelled rows twice:
 
 1. Documents with and without the label are counted for every n-gram.  The logarithm of
-   the two shares' ratio becomes the n-gram's scale; a ratio within ``CERTAIN`` standard
-   errors of nothing tells nothing and its n-gram is left out.
+   the two shares' ratio becomes the n-gram's scale.  An n-gram tells nothing, and is left
+   out, if its ratio is within ``CERTAIN`` standard errors of 0 or below ``LEAST_RATIO``.
 2. A logistic regression is fitted by Spark to the scaled features.
 
 At most ``TRAINING_ROWS`` labelled rows, those with the least hash of their key, train the
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intakeline.llm.quality_classifier import remainder
-from intakeline.llm.textbytes import blocks, mix
+from intakeline.llm.textbytes import blocks, letter_runs, mix
 from intakeline.session import run_folder
 
 ORDERS = (3, 4, 5, 6)
@@ -43,6 +43,8 @@ TRAINING_ROWS = 200_000
 #: Documents added to both counts of every n-gram.
 SMOOTHING = 0.5
 CERTAIN = 3.0
+#: Natural logarithm of 2: the n-gram is at least twice as likely under one of the labels.
+LEAST_RATIO = 0.693
 #: Weight of the squared coefficients in the regression.
 PENALTY = 1e-3
 
@@ -94,15 +96,32 @@ def ngram_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text and place of every different n-gram, in order; only ``wanted`` places if given."""
-    rows, places = ngram_places(data, offsets)
+    """Text and place of every different n-gram, in order; only ``wanted`` places if given.
+
+    N-grams lie inside words, so each different word of the block is cut up once.
+    """
+    rows, words = letter_runs(data, offsets)
+    owners, places = ngram_places(*next(blocks(words.dictionary, len(data)), (0, data[:0], np.zeros(1, np.int64)))[1:])
     if wanted is not None:
         some = wanted[places]
-        rows, places = rows[some], places[some]
-    both = np.unique(rows * BUCKETS + places)
+        owners, places = owners[some], places[some]
+    places = places[np.argsort(owners, kind="stable")]
+    n = np.bincount(owners, minlength=len(words.dictionary))
+    word = words.indices.to_numpy()
+    some = n[word] > 0
+    pairs = _distinct(rows[some] * len(n) + word[some])
+    text, word = pairs // max(1, len(n)), pairs % max(1, len(n))
+    n, first = n[word], (np.cumsum(n) - n)[word]
+    at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+    both = _distinct(np.repeat(text, n) * BUCKETS + places[at])
     return both // BUCKETS, both % BUCKETS
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label") -> DataFrame:
     """``text`` and 0/1 ``label`` of the labelled documents that train."""
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
@@ -140,10 +159,10 @@ def _document_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_ratios(texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Logarithm of how much likelier each place is under label 1; 0 where that isn't certain."""
+    """Logarithm of how much likelier each place is under label 1; 0 where that is uncertain or little."""
     smooth = counts + SMOOTHING
     ratios = np.log(smooth[1] / (texts[1] + 2 * SMOOTHING)) - np.log(smooth[0] / (texts[0] + 2 * SMOOTHING))
-    return np.where(np.abs(ratios) >= CERTAIN * np.sqrt((1 / smooth).sum(0)), ratios, 0.0)
+    return np.where(np.abs(ratios) >= np.maximum(LEAST_RATIO, CERTAIN * np.sqrt((1 / smooth).sum(0))), ratios, 0.0)
 
 
 def fit(rows: DataFrame, folder: str) -> Weights:
