@@ -37,6 +37,8 @@ LENGTH = 100
 GRAM = 24
 #: Anchors with more different stretches than this aren't gathered in one task.
 GATHERED = 4000
+#: Bytes of text cut into stretches at once; each takes about 150 bytes of a task's memory.
+BLOCK_BYTES = 1 << 18
 
 _CODES = mix(np.arange(501, 757, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
@@ -46,7 +48,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of an odd number, modulo 2^64."""
     if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n]
@@ -95,7 +97,7 @@ def _all_stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, offsets in blocks(batch.column(1)):
+            for at, data, offsets in blocks(batch.column(1), BLOCK_BYTES):
                 row, start, n, anchor, content = _stretches(data, offsets)
                 columns = [batch.column(0).take(pa.array(at + row)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(anchor), pa.array(content)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "n", "anchor", "content"])
