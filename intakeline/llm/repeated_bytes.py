@@ -227,10 +227,12 @@ def cut_repeated_strings(docs: DataFrame, folder: str, key: str = "doc_id", text
                 row = dict(key=batch.column(0)[k].as_py(), n_bytes=len(data), spans=spans, kept=data[~gone].tobytes())
                 yield pa.RecordBatch.from_pylist([row], schema=pa.schema([("key", batch.column(0).type), *_CUT]))
 
+    spans = "array<struct<start:long,size:long>>"
     touched = _filtered(docs, mask, True, key, text).join(runs, "doc", "left")
-    whole = _filtered(docs, mask, False, key, text).withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
-    schema = f"key {kind}, n_bytes long, spans array<struct<start:long,size:long>>, kept binary"
-    return touched.union(whole).mapInArrow(cut, schema).withColumnRenamed("key", key)
+    touched = touched.mapInArrow(cut, f"key {kind}, n_bytes long, spans {spans}, kept binary")
+    kept = F.coalesce("text", F.lit("")).cast("binary")
+    whole = _filtered(docs, mask, False, key, text).select("doc", F.octet_length(kept).cast("long"), F.array().cast(spans), kept)
+    return touched.union(whole).withColumnRenamed("key", key)
 
 
 _CUT = [("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())]))), ("kept", pa.binary())]
