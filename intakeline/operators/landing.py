@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeline.contract import RECORD_FIELDS
-from intakeline.functions.json_records import is_object, json_elements, json_type_name, json_value, record_of
+from intakeline.functions.json_records import is_json, is_object, json_elements, json_fields, json_type_name, record_of
 
 
 def parsed(landing: DataFrame) -> DataFrame:
@@ -38,10 +38,9 @@ def read_records(landing: DataFrame, keep: list[str] | None = None) -> DataFrame
 def corrupt_files(landing: DataFrame) -> DataFrame:
     """Unreadable files with a reason: 'unparseable', 'not_array' or 'bad_element'."""
     p = parsed(landing).where(~F.col("readable"))
-    valid_json = F.coalesce(F.size(json_value("content")) == 1, F.lit(False))
     reason = (
         F.when(F.col("elements").isNotNull(), F.lit("bad_element"))
-        .when(valid_json, F.lit("not_array"))
+        .when(is_json("content"), F.lit("not_array"))
         .otherwise(F.lit("unparseable"))
     )
     return p.select("file_id", "file_name", "written_at", reason.alias("reason"), F.length("content").cast("bigint").alias("n_chars"))
@@ -51,14 +50,13 @@ def schema_drift(landing: DataFrame) -> DataFrame:
     """Per readable file: fields outside the record schema or holding non-string JSON."""
     p = parsed(landing).where(F.col("readable"))
     elements = p.select("file_id", "file_name", F.posexplode("elements").alias("position", "element"))
-    as_map = F.call_function("try_variant_get", F.col("element"), F.lit("$"), F.lit("map<string, variant>"))
-    fields = elements.select("file_id", "file_name", "position", F.explode(as_map).alias("field", "value"))
+    fields = elements.select("file_id", "file_name", "position", F.explode(json_fields(F.col("element"))).alias("field", "value"))
     typed = fields.select("file_id", "file_name", "position", "field", json_type_name(F.col("value")).alias("json_type"))
     drift = typed.where(
         F.col("json_type").isNotNull() & (~F.col("field").isin(list(RECORD_FIELDS)) | (F.col("json_type") != "string"))
     )
     return drift.groupBy("file_id", "file_name", "field", "json_type").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_elements")
+        F.count_distinct("position").cast("bigint").alias("n_elements")
     )
 
 
