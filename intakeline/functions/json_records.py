@@ -100,6 +100,13 @@ def record_of(element: Column, extra: tuple[str, ...] = ()) -> Column:
     return _record(F.from_json(element, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">", STRICT_JSON), names)
 
 
+def integer_fields(element: Column, names: tuple[str, ...]) -> Column:
+    """Those of ``names`` that hold a number of up to 18 digits without fraction or exponent."""
+    kind = "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
+    whole = lambda r: F.array_compact(F.array(*[F.when(r[n].rlike(f"^{_MARK}(0|-?[1-9][0-9]{{0,17}})$"), n) for n in names]))
+    return F.get(F.transform(F.array(F.from_json(element, kind, STRICT_JSON)), whole), F.lit(0))
+
+
 def source_record_of(element: Column) -> Column:
     """The record held under ``_source`` of an answer element; NULL when absent, null or not an object."""
     return _record(F.from_json(element, f"struct<`_source`: {RECORD_STRUCT_DDL}>", STRICT_JSON)["_source"])

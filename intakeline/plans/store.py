@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from intakeline.contract import RECORD_FIELDS
 from intakeline.operators import responses
 from intakeline.operators import store as ops
 from intakeline.operators.appending import by_month_files
 from intakeline.plans.common import store
 from intakeline.session import run_folder
-from intakeline.sources.tables import API_RESPONSES, read_table
+from intakeline.sources.batches import PLACE, read_batches, write_batches
+from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, read_table
+
+#: Fields that later versions of the exporter added.
+ADDED_FIELDS = ("consumer_age_band",)
+
+
+def read_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each landing file as a batch in its own layout, then read the whole store as one table."""
+    base = output or run_folder(spark, "batches")
+    write_batches(read_table(spark, folder, LANDING_FILES), f"{base}/store", f"{base}/staging", ADDED_FIELDS)
+    stored = read_batches(spark, f"{base}/store")
+    absent = [F.lit(None).cast("string").alias(name) for name in ADDED_FIELDS if name not in stored.columns]
+    return stored.select("*", *absent).select(*PLACE, *RECORD_FIELDS, *ADDED_FIELDS)
 
 
 def upsert_latest_version(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -22,14 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a complaint store, with an explicit schema when given (no per-file inference)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``; an empty one before the first write."""
     empty = spark.createDataFrame([], schema)
