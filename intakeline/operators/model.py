@@ -9,8 +9,10 @@ Stages, all fitted on training rows:
 3. The fitted category index (most frequent first, an extra index for unseen
    values) as a ``SQLTransformer`` lookup, then ``OneHotEncoder`` with the
    unseen bucket dropped, so unseen values give all zeros.
-4. ``RegexTokenizer`` on white space, ``CountVectorizer`` over the whole
-   training vocabulary and ``IDF`` (ln((N + 1) / (df + 1))).
+4. ``RegexTokenizer`` on white space, term counts and ``IDF`` (ln((N + 1) / (df + 1))).
+   The classifier hashes terms to ``ISSUE_SLOTS`` places, so that no list of terms is
+   gathered anywhere and its size doesn't grow with the corpus; feature tables, which
+   name their terms, count them over the whole training vocabulary.
 5. ``VectorAssembler`` (three one-hot vectors, the days, the issue tf-idf),
    ``StandardScaler`` (sample deviation, no centring).
 6. ``LogisticRegression`` on the scaled vector.
@@ -26,6 +28,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
+    HashingTF,
     Imputer,
     OneHotEncoder,
     RegexTokenizer,
@@ -46,6 +49,8 @@ LABEL = "indexed_consumer_disputed"
 FEATURES = "va_input_features"
 SCALED = "scaled_input_features"
 MAX_VOCABULARY = 2**31 - 1
+#: Places of hashed issue terms.
+ISSUE_SLOTS = 1 << 14
 
 
 def _literal(value: str | None) -> str:
@@ -88,11 +93,22 @@ def indexing(modes: dict[str, str | None], labels: list[list[str]]) -> SQLTransf
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def feature_stages(modes: dict[str, str | None], labels: list[list[str]]) -> list:
+def feature_stages(modes: dict[str, str | None], labels: list[list[str]], hashed: bool, days_known: bool = True) -> list:
     cats = list(modes)
+    counts = (
+        HashingTF(inputCol="issue_tokens", outputCol="issue_tf", numFeatures=ISSUE_SLOTS)
+        if hashed
+        else CountVectorizer(inputCol="issue_tokens", outputCol="issue_tf", vocabSize=MAX_VOCABULARY, minDF=1.0)
+    )
+    # Without a single known number of days there is no mean, and the feature is 0 everywhere.
+    days = (
+        Imputer(inputCols=["diff_in_days"], outputCols=["im_diff_in_days"], strategy="mean")
+        if days_known
+        else SQLTransformer(statement="SELECT *, 0.0D AS im_diff_in_days FROM __THIS__")
+    )
     return [
         preparation(modes),
-        Imputer(inputCols=["diff_in_days"], outputCols=["im_diff_in_days"], strategy="mean"),
+        days,
         indexing(modes, labels),
         # Training rows hold every seen index, so the encoder learns one slot per seen value;
         # the extra index of unseen values is invalid for it and becomes the all-zero vector.
@@ -100,7 +116,7 @@ def feature_stages(modes: dict[str, str | None], labels: list[list[str]]) -> lis
             inputCols=[f"si_{c}" for c in cats], outputCols=[f"tf_{c}" for c in cats], dropLast=True, handleInvalid="keep"
         ),
         RegexTokenizer(inputCol="issue_text", outputCol="issue_tokens", pattern=fx.TOKEN_SEPARATOR, gaps=True, toLowercase=True, minTokenLength=1),
-        CountVectorizer(inputCol="issue_tokens", outputCol="issue_tf", vocabSize=MAX_VOCABULARY, minDF=1.0),
+        counts,
         IDF(inputCol="issue_tf", outputCol="tf_issue", minDocFreq=0),
         VectorAssembler(inputCols=[f"tf_{c}" for c in cats] + ["im_diff_in_days", "tf_issue"], outputCol=FEATURES),
         StandardScaler(inputCol=FEATURES, outputCol=SCALED, withMean=False, withStd=True),
@@ -111,35 +127,35 @@ def feature_stages(modes: dict[str, str | None], labels: list[list[str]]) -> lis
 INPUT_COLUMNS = ["date_received", "date_sent_to_company", *CATEGORY_FEATURES, "issue"]
 
 
-def _fit(df: DataFrame, with_classifier: bool, reg_param: float, max_iter: int, tol: float = 1e-6) -> PipelineModel:
-    train = fx.training_rows(df).select(*INPUT_COLUMNS, fx.indexed_label().alias(LABEL))
+def _fit(labelled: DataFrame, classifier: list, hashed: bool) -> PipelineModel:
+    """Fit the feature stages and ``classifier`` on rows that all train."""
+    train = labelled.select(*INPUT_COLUMNS, fx.indexed_label().alias(LABEL))
     # Every stage fit reads the training rows again; keep the narrow projection
     # (spilling to disk when large) instead of rescanning and reparsing the store.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         modes = fx.fit_modes(train)
         labels = category_labels(fx.category_index(train, modes))
-        stages = feature_stages(modes, labels)
-        if with_classifier:
-            stages.append(LogisticRegression(featuresCol=SCALED, labelCol=LABEL, regParam=reg_param, maxIter=max_iter, tol=tol))
-        return Pipeline(stages=stages).fit(train)
+        stages = feature_stages(modes, labels, hashed, days_known=fx.fit_mean(train) is not None)
+        return Pipeline(stages=stages + classifier).fit(train)
     finally:
         train.unpersist()
 
 
 def fit_features(df: DataFrame) -> PipelineModel:
-    """Fit the feature stages (no classifier) on the training rows of ``df``."""
-    return _fit(df, False, 0.0, 0)
+    """Fit the feature stages (no classifier) on the training rows of ``df``, over the whole vocabulary."""
+    return _fit(fx.training_rows(df), [], hashed=False)
 
 
 def fit_classifier(df: DataFrame, reg_param: float = 0.01, max_iter: int = 100, tol: float = 1e-6) -> PipelineModel:
     """Fit feature stages and logistic regression on the training rows of ``df``."""
-    return _fit(df, True, reg_param, max_iter, tol)
+    return fit_labelled(fx.training_rows(df), reg_param, max_iter, tol)
 
 
-def feature_part(model: PipelineModel) -> PipelineModel:
-    """The feature stages of a fitted classifier pipeline (everything but the classifier)."""
-    return PipelineModel(stages=model.stages[:-1])
+def fit_labelled(labelled: DataFrame, reg_param: float = 0.01, max_iter: int = 100, tol: float = 1e-6) -> PipelineModel:
+    """Fit feature stages and logistic regression on all of the given labelled rows."""
+    regression = LogisticRegression(featuresCol=SCALED, labelCol=LABEL, regParam=reg_param, maxIter=max_iter, tol=tol)
+    return _fit(labelled, [regression], hashed=True)
 
 
 def probability_yes(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ import hashlib
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,11 +137,11 @@ def build_feature_table(spark: SparkSession, folder: str, output: str | None = N
     """Model-ready table of labelled store rows; the fitted feature stages are saved beside it."""
     base = output or run_folder(spark, "features")
     df = store(spark, folder)
-    fitted = mx.feature_part(saved_model(spark, folder))
+    fitted = mx.fit_features(df)
     fitted.write().overwrite().save(f"{base}/feature_stages")
     labelled = df.where(fx.is_labelled())
     t = fitted.transform(labelled)
-    n_terms = F.aggregate(vector_to_array("issue_tf"), F.lit(0.0), lambda acc, x: acc + x)
+    n_terms = F.aggregate(F.unwrap_udt("issue_tf")["values"], F.lit(0.0), lambda acc, x: acc + x)
     table = t.select(
         *ROW_ID,
         fx.split_label().alias("split"),
@@ -158,5 +157,6 @@ def build_feature_table(spark: SparkSession, folder: str, output: str | None = N
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The assembled feature vector of every store row (one-hot, days, issue tf-idf) and its size."""
     df = store(spark, folder)
-    t = mx.feature_part(saved_model(spark, folder)).transform(df)
-    return t.select(*ROW_ID, F.col(mx.FEATURES).alias("features"), F.size(vector_to_array(mx.FEATURES)).alias("n_features"))
+    t = mx.fit_features(df).transform(df)
+    parts = F.unwrap_udt(mx.FEATURES)  # a dense vector has no size of its own
+    return t.select(*ROW_ID, F.col(mx.FEATURES).alias("features"), F.coalesce(parts["size"], F.size(parts["values"])).alias("n_features"))
