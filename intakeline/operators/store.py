@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intakeline.contract import KEY, RECORD_FIELDS
+from intakeline.contract import KEY, LOAD_COLUMNS, RECORD_FIELDS
 from intakeline.functions.dates import leading_date, received_month, strict_date
 
 _BATCH_FILE = r"^.+_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
@@ -29,23 +29,33 @@ def _fields(names=RECORD_FIELDS) -> Column:
     return F.struct(*[F.col(n) for n in names])
 
 
+def with_versions(store: DataFrame) -> DataFrame:
+    """Store rows with ``versions``, the digest of their record fields in an array of its own."""
+    text = F.to_json(_fields(), {"ignoreNullFields": "false"})
+    return store.select(*RECORD_FIELDS, *LOAD_COLUMNS, F.array(F.md5(text)).alias("versions"))
+
+
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """One row per complaint: the one with the greatest (loaded_at, source_file), and the ``versions`` of all.
+
+    The result has the columns of its input, so later rows can be merged into it.
+    """
+    rest = [c for c in rows.columns if c not in (KEY, "versions")]
+    merged = rows.groupBy(KEY).agg(
+        F.max_by(F.struct(*rest), F.struct("loaded_at", "source_file")).alias("latest"),
+        F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"),
+    )
+    return merged.select(KEY, *[F.col(f"latest.{c}").alias(c) for c in rest], "versions")
+
+
 def latest_versions(store: DataFrame) -> DataFrame:
     """One row per complaint: the most recently loaded version, and how many versions exist.
 
     The latest row has the greatest (loaded_at, source_file).  A version is a
-    distinct combination of the record fields; exact copies collapse map-side
-    in the first aggregation, the second sees one row per version.
+    distinct combination of the record fields, told apart by its digest.
     """
-    per_version = store.groupBy(KEY, _fields().alias("v")).agg(F.max(F.struct("loaded_at", "source_file")).alias("lk"))
-    per_id = per_version.groupBy(KEY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_versions"),
-        F.max_by(F.struct("v", "lk"), "lk").alias("latest"),
-    )
-    return per_id.select(
-        *[F.col(f"latest.v.{n}").alias(n) for n in RECORD_FIELDS],
-        F.col("latest.lk.source_file").alias("source_file"),
-        F.col("latest.lk.loaded_at").alias("loaded_at"),
-        "n_versions",
+    return merge_versions(with_versions(store)).select(
+        *RECORD_FIELDS, *LOAD_COLUMNS, F.size("versions").cast("bigint").alias("n_versions")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from intakeline.contract import KEY, RECORD_FIELDS
 from intakeline.functions.dates import leading_date
-from intakeline.operators import appending, landing, responses
+from intakeline.operators import appending, buckets, landing, responses
 from intakeline.operators.ledger import DEFAULT_FLOOR, incremental_slice
 from intakeline.plans.common import store
 from intakeline.session import new_run_id, run_folder
@@ -42,13 +42,26 @@ def write_landing(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def append_new(batch: DataFrame, existing_store: DataFrame, target: str, source_file: Column) -> DataFrame:
-    """Append the rows of ``batch`` that neither the existing store nor ``target`` holds; those rows, read back."""
-    spark = batch.sparkSession
-    written = read_written(spark, target, f"{KEY} string")
-    new = appending.not_yet_stored(batch, existing_store.select(KEY).unionByName(written))
+    """Append the rows of ``batch`` that neither the existing store nor ``target`` holds; those rows, read back.
+
+    Stored ids are looked up in a table beside ``target``, which first takes in the loads
+    that it lacks.  An existing store without load times can't be followed; its ids are read whole.
+    """
+    spark, ids = batch.sparkSession, f"{target}_ids"
     loaded_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    rows = appending.as_store_rows(new, source_file, loaded_at)
-    appending.append_to_store(rows, target)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        followed = "loaded_at" in existing_store.columns
+        if followed:
+            buckets.index_ids(existing_store, "existing", ids)
+        buckets.index_ids(read_written(spark, target, f"{KEY} string, loaded_at timestamp"), "target", ids)
+        stored = buckets.stored_ids(batch, ids)
+        stored = stored if followed else stored.union(existing_store.select(KEY))
+        already = stored.join(batch.select(KEY), KEY, "left_semi").distinct()
+        rows = appending.as_store_rows(batch.join(already, KEY, "left_anti"), source_file, loaded_at)
+        appending.append_to_store(rows, target)
+    finally:
+        batch.unpersist()
     return spark.read.schema(rows.schema).parquet(target).where(F.col("loaded_at") == loaded_at)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeline.contract import RECORD_FIELDS
-from intakeline.operators import responses
+from intakeline.operators import buckets, responses
 from intakeline.operators import store as ops
 from intakeline.operators.appending import by_month_files
 from intakeline.plans.common import store
@@ -28,14 +28,14 @@ def read_store(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 
 def upsert_latest_version(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Current state of each complaint, written as a table keyed by complaint_id.
+    """Current state of each complaint, from a table that takes in the store's new loads.
 
-    The merged table is rewritten whole from the store on each run, so a rerun
-    replaces it rather than appending; the result is read back from it.
+    With the same ``output``, a later run merges only what was loaded since, and rewrites only
+    the hash buckets of those complaints.
     """
-    target = output or f"{run_folder(spark, 'current_state')}/complaints"
-    ops.latest_versions(store(spark, folder)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    target = output or run_folder(spark, "current_state")
+    buckets.merge_current_state(store(spark, folder), target)
+    return buckets.current_state(spark, target)
 
 
 def dedupe_exact_rows(spark: SparkSession, folder: str) -> DataFrame:
