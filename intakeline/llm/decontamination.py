@@ -5,15 +5,17 @@
    a copy always has much of some part.  A randomised SVD of the TF-IDF parts, multiplied
    by Spark over their rows, gives a latent space in which every part is a short vector.
 3. One pass folds overlapping word windows of all documents into that space.  Around windows
-   near a part by cosine, the whole passage is compared word by word in the same task: the longest
+   that lie near a part, or that hold much of it whatever else they hold, the whole passage is
+   compared word by word in the same task: the longest
    common subsequence must hold most of the passage, or half of it together with the
    passage's answer.  Where the benchmark has no ``answer`` column, the third of the
    passage's words that is rarest in the corpus stands for it.
 
 The benchmark is the query set: it is worked through in blocks of ``BLOCK_PARTS``
 parts, whose model (a few MB) is shipped to every task.  Passages of fewer than
-``LEAST_WORDS`` words are left out, as they occur by chance.  NULL and empty texts match
-nothing.  Rows that share a document id are taken for one document.
+``LEAST_WORDS`` words occur by chance inside texts, so they only match a document that has
+no other words.  NULL and empty texts match nothing.  Rows that share a document id are taken
+for one document, and passages that share an id for one passage that is found with any of them.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ BLOCK_PARTS = RANK
 WINDOW, STEP = 32, 16
 #: Parts overlap by a window, so every window's length of a passage lies wholly in one of them.
 PART = 2 * WINDOW
-NEAR = 0.3
+#: Cosine of a window and a part; and the share of a part's weight that a window holds.  Of two
+#: neighbouring windows around a quote of up to ``WINDOW`` words, one holds half of it.
+NEAR, HELD = 0.3, 0.45
 #: Share of a passage's words, in order, that makes a quote; and a paraphrase that also has the answer.
 QUOTED, PARAPHRASED, ANSWERED = 0.75, 0.5, 0.8
 
@@ -49,6 +53,8 @@ class Passages(NamedTuple):
     strange: float
     basis: np.ndarray
     vectors: np.ndarray
+    #: Length of each part's vector before it became a unit vector.
+    norms: np.ndarray
     #: Which passage each vector is a part of.
     owners: np.ndarray
 
@@ -134,20 +140,21 @@ def fit(docs: DataFrame, items: list, text: str = "text") -> Iterator[Passages]:
         own, owners = np.unique(numbers, return_inverse=True)
         known = np.unique(np.concatenate(block))
         weights = idf[np.searchsorted(vocabulary, known)]
-        basis, vectors = _latent_space(docs.sparkSession, block, known, weights)
-        yield Passages([ids[k] for k in own], [words[k] for k in own], [answers[k] for k in own], known, weights, float(np.log(n_docs + 1)), basis, vectors, owners)
+        basis, vectors, norms = _latent_space(docs.sparkSession, block, known, weights)
+        yield Passages([ids[k] for k in own], [words[k] for k in own], [answers[k] for k in own], known, weights, float(np.log(n_docs + 1)), basis, vectors, norms, owners)
 
 
-def _latent_space(spark: SparkSession, parts: tuple[np.ndarray, ...], vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Latent vector of every word, and the unit vector of every part."""
-    rows = []
+def _latent_space(spark: SparkSession, parts: tuple[np.ndarray, ...], vocabulary: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Latent vector of every word, and the unit vector and former length of every part."""
+    rows, norms = [], []
     for w in parts:
         at, n = np.unique(np.searchsorted(vocabulary, w), return_counts=True)
-        rows.append((at.tolist(), (n * idf[at] / np.linalg.norm(n * idf[at])).tolist()))
+        norms.append(np.linalg.norm(n * idf[at]))
+        rows.append((at.tolist(), (n * idf[at] / norms[-1]).tolist()))
     basis = _latent_basis(spark, rows, len(vocabulary))
     vectors = np.array([np.array(v) @ basis[at] for at, v in rows])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return basis.astype(np.float32), vectors.astype(np.float32)
+    return basis.astype(np.float32), vectors.astype(np.float32), np.array(norms, np.float32)
 
 
 def common_subsequence(passage: np.ndarray, words: np.ndarray) -> int:
@@ -164,7 +171,7 @@ def common_subsequence(passage: np.ndarray, words: np.ndarray) -> int:
 
 
 def _near_windows(model: Passages, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, first word, passage) of windows that lie near a part of a passage."""
+    """(row, first word, passage) of windows that lie near a part of a passage or hold much of it."""
     at = np.minimum(np.searchsorted(model.vocabulary, words), len(model.vocabulary) - 1)
     known = model.vocabulary[at] == words
     weight = np.where(known, model.idf[at], model.strange)
@@ -174,8 +181,9 @@ def _near_windows(model: Passages, words: np.ndarray, rows: np.ndarray) -> Itera
     row = np.repeat(np.arange(len(rows) - 1), n_windows)
     first = rows[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows))
     last = np.minimum(first + WINDOW, rows[row + 1])
-    # The known words' share of a window's weight bounds its cosine with any passage.
-    able = np.flatnonzero(own[last] - own[first] >= NEAR**2 * (mass[last] - mass[first]))
+    # The weight of a window's known words bounds its product with any part.
+    least = np.minimum(NEAR**2 * (mass[last] - mass[first]), (HELD * model.norms.min()) ** 2)
+    able = np.flatnonzero((own[last] - own[first] >= least) & (own[last] > own[first]))
     for start in range(0, len(able), 4096):
         part = able[start : start + 4096]
         places = np.minimum(first[part][:, None] + np.arange(WINDOW), len(words) - 1)
@@ -183,24 +191,35 @@ def _near_windows(model: Passages, words: np.ndarray, rows: np.ndarray) -> Itera
         folded = np.zeros((len(part), model.basis.shape[1]), np.float32)
         for k in range(WINDOW):
             folded += model.basis[at[places[:, k]]] * (weight[places[:, k]] * inside[:, k])[:, None].astype(np.float32)
-        cosine = folded @ model.vectors.T / np.sqrt(mass[last[part]] - mass[first[part]])[:, None]
-        w, p = np.nonzero(cosine >= NEAR)
+        length = np.sqrt(mass[last[part]] - mass[first[part]]).astype(np.float32)
+        w, p = np.nonzero(folded @ model.vectors.T >= np.minimum(NEAR * length[:, None], HELD * model.norms))
         for w, p in zip(*np.divmod(np.unique(w * len(model.words) + model.owners[p]), len(model.words))):
             yield int(row[part[w]]), int(first[part[w]]), int(p)
 
 
+def _short_copies(docs: DataFrame, benchmark: DataFrame, key: str, text: str) -> DataFrame:
+    """Documents that consist of a passage of fewer than ``LEAST_WORDS`` words."""
+    gap, word = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]+"
+
+    def short(table: DataFrame, name: str, own: str, to: str) -> DataFrame:
+        few = table.where(~F.col(own).rlike(f"({word}{gap}){{{LEAST_WORDS - 1}}}{word}") & F.col(own).rlike(word))
+        lower = F.translate(own, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+        return few.select(F.col(name).alias(to), F.trim(F.regexp_replace(lower, gap, " ")).alias("words"))
+
+    both = short(docs, key, text, "doc").join(short(benchmark.where("item_id IS NOT NULL"), "item_id", "text", "item_id"), "words")
+    return both.select("doc", "item_id", F.lit(1.0).alias("share"), F.lit(0).cast("long").alias("first_word"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document and passage found in it: ``key``, ``item_id``, ``share`` of the
     passage's words found in order, and ``first_word``, where in the document it was found."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = sorted(benchmark.where("item_id IS NOT NULL").select("item_id", "text", answer).collect())
+    items = sorted(benchmark.where("item_id IS NOT NULL").select("item_id", "text", answer).collect(), key=lambda r: r.item_id)
     kind, item_kind = (t.select(c).schema[0].dataType.simpleString() for t, c in ((docs, key), (benchmark, "item_id")))
-    schema, found = f"doc {kind}, item_id {item_kind}, share double, first_word long", None
+    schema, found = f"doc {kind}, item_id {item_kind}, share double, first_word long", _short_copies(docs, benchmark, key, text)
     for model in fit(docs, items, text):
         part = docs.select(key, text).mapInArrow(_searcher(model), schema)
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = docs.sparkSession.createDataFrame([], schema)
+        found = found.union(part)
     best = found.groupBy("doc", "item_id").agg(F.max(F.struct("share", "first_word")).alias("best"))
     return best.select(F.col("doc").alias(key), "item_id", "best.share", "best.first_word")
 

@@ -50,6 +50,24 @@ def test_long_passages_are_found(spark):
     assert found == {(i, i) for i in range(len(items))}
 
 
+def test_quotes_of_frequent_words_are_found_among_rare_ones(spark):
+    rng = random.Random(13)
+    frequent, rare = [f"the{k}" for k in range(60)], [f"rare{k}" for k in range(60_000)]
+    items = [rng.choices(frequent, k=n) for n in range(6, 21) for _ in range(2)]
+    ordinary = [(1000 + i, " ".join(rng.choices(frequent, k=80))) for i in range(300)]
+    quotes = [(i, " ".join(rng.sample(rare, 37 + i) + item + rng.sample(rare, 50))) for i, item in enumerate(items)]
+    docs = spark.createDataFrame(quotes + ordinary, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).where("share = 1").collect()}
+    assert found >= {(i, i) for i in range(len(items))}
+
+
+def test_short_passages_match_whole_documents_only(spark):
+    docs = spark.createDataFrame([(1, " Two\nWORDS "), (2, "two words more"), (3, None), (4, ""), (5, "two words and then some more words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "two words"), (7, None), (8, ""), (7, "other things that stand in no text")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(1, 7, 1.0, 0)]
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "some words that stand here")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words that stand here")], "item_id long, text string")
