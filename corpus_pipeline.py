@@ -3,38 +3,55 @@
 ``STAGES`` holds the steps in order.  Each takes the session, the documents that the
 step before it kept, and the folder of input tables, and returns a DataFrame; every
 result is written as Parquet and read again as the next step's documents.
+
+Documents may have any further columns, whatever their names; only ``n_chars`` is kept in
+step with the text.  Rows that share an id are one document: they stay or go together, and none
+is a duplicate of another.  Rows with a NULL id can't be told apart, so only the quality rules
+remove them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeline.llm import decontamination, line_dedup, ngram_join, piece_codec, quality_rules
 from intakeline.session import run_folder
 
 
+def _apart(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to the documents while their further columns have names that no operator uses."""
+    plain = [c if c in ("doc_id", "text", "n_chars") else f"further_column_{k}" for k, c in enumerate(docs.columns)]
+    return change(docs.toDF(*plain)).select(plain).toDF(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.apply_rules(docs).where("kept").select(docs.columns)
+    return _apart(docs, lambda plain: quality_rules.apply_rules(plain).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without line runs that an earlier one holds; one left without a word goes."""
-    cleaned = line_dedup.drop_repeated_lines(docs, run_folder(spark, "line_dedup"))
-    changed = cleaned.where("n_removed_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    if "n_chars" in docs.columns:
-        changed = changed.selectExpr("* EXCEPT (n_chars)", "IF(n_removed_lines = 0, n_chars, CAST(length(text) AS BIGINT)) AS n_chars")
-    return changed.select(docs.columns)
+
+    def cut(plain: DataFrame) -> DataFrame:
+        cleaned = line_dedup.drop_repeated_lines(plain, run_folder(spark, "line_dedup"))
+        changed = cleaned.where("n_removed_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+        if "n_chars" in plain.columns:
+            changed = changed.selectExpr("* EXCEPT (n_chars)", "IF(n_removed_lines = 0, n_chars, CAST(length(text) AS BIGINT)) AS n_chars")
+        return changed
+
+    return _apart(docs, cut)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the least id of each near-duplicate group."""
-    groups = ngram_join.near_duplicates(docs, run_folder(spark, "ngram_join"))
+    groups = ngram_join.near_duplicates(docs.select("doc_id", "text"), run_folder(spark, "ngram_join"))
     later = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    leaks = decontamination.find_leaks(docs.select("doc_id", "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
