@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from intakeline.plans import features, ingestion, landing_store, loading, model, range_load, store, streams, validation
+from intakeline.plans import backtest, features, ingestion, landing_store, loading, model, monitoring, range_load, store, streams, validation
 
-_MODULES = (validation, ingestion, landing_store, range_load, loading, store, features, model, streams)
+_MODULES = (validation, ingestion, landing_store, range_load, loading, store, features, model, backtest, monitoring, streams)
 
 
 def jobs() -> dict:
