@@ -11,7 +11,6 @@ when no labelled text has been learned.  Every input row gives one row.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +28,6 @@ ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -117,7 +115,7 @@ def predict_texts(model: Languages, column: pa.Array) -> tuple[list[str], np.nda
             best, score = odds.argmax(1), 1 / odds.sum(1)
         raw = data.tobytes()
         for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            known = bool(model.names) and _LETTER.search(raw[a:b].decode("utf-8", "replace")) is not None
+            known = bool(model.names) and any(map(str.isalpha, raw[a:b].decode("utf-8", "replace")))
             names.append(model.names[best[k]] if known else UNKNOWN)
             scores.append(float(score[k]) if known else 0.0)
     return names, np.array(scores)

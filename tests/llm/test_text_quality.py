@@ -87,7 +87,7 @@ def test_language_of_held_out_rows(spark, data_root):
     assert (rows["lang_pred"] == rows["lang"]).mean() > 0.93
 
 
-@pytest.mark.parametrize("text", [None, "", "12 34 !? \n", "🙂 ___ 7"])
+@pytest.mark.parametrize("text", [None, "", "12 34 !? \n", "🙂 ___ 7", "½ ² ⅷ"])
 def test_texts_without_letters_have_no_language(spark, text):
     learned = language_id.fit(spark.createDataFrame([("the cat", "en"), ("die katze", "de"), (None, "en"), ("le chat", None)], "text string, lang string"))
     assert learned.names == ["de", "en"]
