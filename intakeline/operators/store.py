@@ -95,8 +95,8 @@ def boundary_duplicates(store: DataFrame) -> DataFrame:
     """Complaints stored in two adjacent batches because both windows hold their shared boundary date.
 
     Only rows dated on a window end (earlier file) or a window start (later
-    file) take part, so the join sees a small slice of the store.  When several
-    file pairs qualify, the least file names are reported.
+    file) take part, so the join sees a small slice of the store.  Windows of different
+    lengths can share an end; each such pair of files gives a row.
     """
     ws, we = batch_window(F.col("source_file"))
     dated = store.select(KEY, "source_file", "loaded_at", _fields().alias("v"), leading_date("date_received").alias("d"), ws.alias("ws"), we.alias("we"))
@@ -110,14 +110,8 @@ def boundary_duplicates(store: DataFrame) -> DataFrame:
 
     earlier = side("we", "earlier_file")
     later = side("ws", "later_file")
-    pairs = earlier.join(later, [KEY, "boundary_date"])
-    best = pairs.groupBy(KEY, "boundary_date").agg(
-        F.min(F.struct("earlier_file", "later_file", "earlier_file_v", "later_file_v")).alias("b")
-    )
-    return best.select(
-        KEY, "boundary_date", F.col("b.earlier_file").alias("earlier_file"), F.col("b.later_file").alias("later_file"),
-        F.col("b.earlier_file_v").eqNullSafe(F.col("b.later_file_v")).alias("identical"),
-    )
+    identical = F.col("earlier_file_v").eqNullSafe(F.col("later_file_v")).alias("identical")
+    return earlier.join(later, [KEY, "boundary_date"]).select(KEY, "boundary_date", "earlier_file", "later_file", identical)
 
 
 def late_arrivals(store: DataFrame) -> DataFrame:

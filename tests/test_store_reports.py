@@ -46,3 +46,12 @@ def test_reconcile_names_lost_and_changed_complaints(spark):
     )
     found = {r.complaint_id: (r.response_id, r.status, sorted(r.changed_fields)) for r in store.reconcile(answered, held).collect()}
     assert found == {"1": (2, "same", []), "2": (2, "changed", ["company", "state"]), "3": (2, "missing", [])}
+
+
+def test_every_pair_of_files_sharing_a_boundary_is_reported(spark):
+    """Made-up rows: a week's and a month's window end on the day that the next one starts."""
+    month, week, later = (f"complaints_{w}.json" for w in ("2023-01-01_2023-02-01", "2023-01-25_2023-02-01", "2023-02-01_2023-02-08"))
+    row = {"complaint_id": "1", "date_received": "2023-02-01"}
+    stored = _store(spark, {**row, "source_file": month, "state": "TX"}, {**row, "source_file": week}, {**row, "source_file": later})
+    found = store.boundary_duplicates(stored).select("earlier_file", "later_file", "identical").collect()
+    assert sorted(map(tuple, found)) == [(month, later, False), (week, later, True)]
