@@ -10,7 +10,9 @@ store is never shuffled whole and the batch is anti-joined with a small result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeline.contract import KEY, RECORD_FIELDS
@@ -19,7 +21,7 @@ from intakeline.functions.json_records import source_record_of
 from intakeline.operators.responses import classified
 
 
-def first_versions(candidates: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
+def first_versions(candidates: DataFrame, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """One row per non-null complaint id: the record fields and ``carry`` columns of the least ``order``."""
     payload = F.struct(*[F.col(c) for c in [*RECORD_FIELDS, *carry] if c != KEY])
     best = (
@@ -46,13 +48,14 @@ def not_yet_stored(batch: DataFrame, store: DataFrame) -> DataFrame:
     return batch.join(already, KEY, "left_anti")
 
 
-def as_store_rows(records: DataFrame, source_file, loaded_at) -> DataFrame:
-    """Record fields plus load columns and the hidden month partition."""
+def as_store_rows(records: DataFrame, source_file: Column, loaded_at: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Record fields plus load columns, the hidden month partition and the ``keep`` columns."""
     return records.select(
         *RECORD_FIELDS,
         source_file.alias("source_file"),
         loaded_at.alias("loaded_at"),
         received_month("date_received").alias("received_month"),
+        *keep,
     )
 
 

@@ -44,18 +44,18 @@ def _touched(rows: DataFrame) -> Column:
     return F.col("bucket").isin([r.b for r in rows.select(bucket().alias("b")).distinct().collect()])
 
 
-def index_ids(store: DataFrame, name: str, path: str) -> None:
-    """Add the ids of loads of ``store`` that the id table at ``path`` doesn't have yet."""
+def index_ids(store: DataFrame, name: str, path: str, keep: tuple[str, ...] = ()) -> None:
+    """Add the ids, with the ``keep`` columns, of loads of ``store`` that the id table at ``path`` doesn't have yet."""
     rows, latest = _new_loads(store, name, f"{path}/notes")
     if latest is not None:
-        ids = rows.select(KEY, bucket().alias("bucket")).distinct().hint("rebalance", "bucket").sortWithinPartitions("bucket", KEY)
+        ids = rows.select(KEY, *keep, bucket().alias("bucket")).distinct().hint("rebalance", "bucket").sortWithinPartitions("bucket", KEY)
         ids.write.mode("append").partitionBy("bucket").parquet(f"{path}/ids")
         _note(store.sparkSession, name, latest, f"{path}/notes")
 
 
-def stored_ids(batch: DataFrame, path: str) -> DataFrame:
-    """Ids of the table at ``path`` in the buckets that ``batch`` touches."""
-    return read_written(batch.sparkSession, f"{path}/ids", f"{KEY} string, bucket int").where(_touched(batch)).select(KEY)
+def stored_ids(batch: DataFrame, path: str, keep: str = "") -> DataFrame:
+    """Ids of the table at ``path`` in the buckets that ``batch`` touches, with the columns that ``keep`` declares."""
+    return read_written(batch.sparkSession, f"{path}/ids", f"{KEY} string, {keep + ', ' if keep else ''}bucket int").where(_touched(batch)).drop("bucket")
 
 
 def merge_current_state(store: DataFrame, path: str) -> None:

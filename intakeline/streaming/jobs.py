@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from intakeline.contract import KEY, RECORD_FIELDS
-from intakeline.operators import appending, landing, responses
+from intakeline.operators import appending, buckets, landing, responses
 from intakeline.operators import model as mx
 from intakeline.operators.profiling import percentage
 
+#: Where a landing record was written: the order in which versions of a complaint count.
+PLACE = ("written_at", "file_id", "position")
+WRITTEN = "written_at timestamp, file_id bigint, position int"
+
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -72,25 +78,28 @@ def landing_to_store_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each complaint of streamed landing files to the store once.
-
-    ``files`` streams (file_id, file_name, written_at, content) in arrival
-    order.  Each micro-batch quarantines unreadable files (in a partition of
-    its own, so a replay rewrites rather than repeats them), keeps the earliest
-    (written_at, file_id, position) version of each complaint, and appends
-    those absent from ``existing_store`` and from what earlier micro-batches
-    appended.  A replayed micro-batch finds its complaints stored and appends
-    nothing, so the store holds every complaint once.
+    """Append each new complaint of streamed landing files to the store, in the version written first.
+
+    ``files`` streams (file_id, file_name, written_at, content) in any order.  Each
+    micro-batch quarantines unreadable files (in a partition of its own, so a replay
+    rewrites rather than repeats them) and appends complaints that neither
+    ``existing_store`` nor an earlier micro-batch holds.  When a file arrives after one
+    that was written later, its version is appended too, and ``appended_records`` then
+    returns it instead of the other.  Stored ids are looked up in hash buckets beside the
+    store.  A replayed micro-batch finds its versions stored and appends nothing.
     """
-    spark = files.sparkSession
-    empty = spark.createDataFrame([], ", ".join(f"{n} string" for n in [*RECORD_FIELDS, "file_name"]))
-    store_rows = appending.as_store_rows(empty, F.col("file_name"), F.current_timestamp())
-    # Make the store folder exist so every micro-batch can read it with the store schema.
-    store_rows.write.mode("append").partitionBy("received_month").parquet(store_path)
-    store_schema = store_rows.schema
+    spark, known, own = files.sparkSession, f"{store_path}_known_ids", f"{store_path}_own_ids"
+    store_schema = ", ".join(f"{n} string" for n in [*RECORD_FIELDS, "source_file"]) + f", loaded_at timestamp, received_month string, {WRITTEN}"
+    # Make the store folder exist so that it can be read before the first complaint arrives.
+    spark.createDataFrame([], store_schema).write.mode("append").partitionBy("received_month").parquet(store_path)
+    followed = "loaded_at" in existing_store.columns
+    if followed:
+        buckets.index_ids(existing_store, "existing", known)
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
+        records = landing.read_records(batch, keep=["written_at"])
+        best = appending.first_versions(records, PLACE, ["file_name", *PLACE]).persist()
         try:
             # One partition per micro-batch: a replayed micro-batch replaces its own quarantine rows.
             (
@@ -98,21 +107,22 @@ def landing_to_store_stream(
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("epoch_id").parquet(quarantine_path)
             )
-            records = landing.read_records(batch, keep=["written_at"])
-            best = appending.first_versions(records, ["written_at", "file_id", "position"], ["file_name"])
-            stored = existing_store.select(KEY).unionByName(spark.read.schema(store_schema).parquet(store_path).select(KEY))
-            new = appending.not_yet_stored(best, stored)
-            loaded_at = F.current_timestamp()
-            appending.append_to_store(appending.as_store_rows(new, F.col("file_name"), loaded_at), store_path)
+            buckets.index_ids(spark.read.schema(store_schema).parquet(store_path), "own", own, PLACE)
+            new = best.join(buckets.stored_ids(best, known), KEY, "left_anti") if followed else appending.not_yet_stored(best, existing_store)
+            earlier = buckets.stored_ids(best, own, WRITTEN).groupBy(KEY).agg(F.min(F.struct(*PLACE)).alias("held"))
+            new = new.join(earlier, KEY, "left").where(F.col("held").isNull() | (F.struct(*PLACE) < F.col("held")))
+            loaded_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+            appending.append_to_store(appending.as_store_rows(new, F.col("file_name"), loaded_at, PLACE), store_path)
         finally:
+            best.unpersist()
             batch.unpersist()
 
     return _start(files.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 def appended_records(spark: SparkSession, store_path: str) -> DataFrame:
-    """Record fields and file name of the rows a landing stream appended."""
-    return spark.read.parquet(store_path).select(*RECORD_FIELDS, F.col("source_file").alias("file_name"))
+    """Record fields and file name of the complaints a landing stream appended, each in the version written first."""
+    return appending.first_versions(spark.read.parquet(store_path), PLACE, ["source_file"]).withColumnRenamed("source_file", "file_name")
 
 
 def run_to_end(query: StreamingQuery) -> None:

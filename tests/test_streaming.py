@@ -84,6 +84,17 @@ def test_landing_folder_stream_reads_new_files_only(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q").where("reason = 'not_array'").count() == 1
 
 
+def test_version_written_first_wins_whenever_it_arrives(spark, tables, scratch):
+    """The last written files come first; the result is that of files in order."""
+    schema, parts = chunks(spark, f"{tables}/landing_files.parquet", "written_at", 3)
+    source, store_path = f"{scratch}/in", f"{scratch}/store"
+    existing = spark.read.parquet(f"{tables}/complaint_records.parquet")
+    for part in reversed(parts):
+        stage([part], source)
+        jobs.run_to_end(jobs.landing_to_store_stream(parquet_stream(spark, source, schema, 1), existing, store_path, f"{scratch}/q", f"{scratch}/ck"))
+    assert_same(jobs.appended_records(spark, store_path), tables, sql_text("stream_landing_to_store"))
+
+
 def test_score_stream_equals_batch_scores(spark, sf001, scratch):
     model_dir = f"{scratch}/m"
     model.train_and_save(spark.read.parquet(f"{sf001}/complaint_records.parquet"), model_dir)
