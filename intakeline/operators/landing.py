@@ -35,15 +35,15 @@ def read_records(landing: DataFrame, keep: list[str] | None = None) -> DataFrame
     return records.select("file_id", "file_name", *extras, "position", *[F.col(f"r.{name}").alias(name) for name in RECORD_FIELDS])
 
 
-def corrupt_files(landing: DataFrame) -> DataFrame:
-    """Unreadable files with a reason: 'unparseable', 'not_array' or 'bad_element'."""
+def corrupt_files(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Unreadable files with a reason: 'unparseable', 'not_array' or 'bad_element'; ``keep`` adds columns."""
     p = parsed(landing).where(~F.col("readable"))
     reason = (
         F.when(F.col("elements").isNotNull(), F.lit("bad_element"))
         .when(is_json("content"), F.lit("not_array"))
         .otherwise(F.lit("unparseable"))
     )
-    return p.select("file_id", "file_name", "written_at", reason.alias("reason"), F.length("content").cast("bigint").alias("n_chars"))
+    return p.select("file_id", "file_name", "written_at", reason.alias("reason"), F.length("content").cast("bigint").alias("n_chars"), *(keep or []))
 
 
 def schema_drift(landing: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from intakeline.operators import landing, responses
+from intakeline.operators import appending, landing, responses
+from intakeline.plans.common import store
+from intakeline.plans.landing_store import append_new
 from intakeline.session import run_folder
 from intakeline.sources.tables import API_RESPONSES, LANDING_FILES, read_table, read_written
 
@@ -48,9 +52,24 @@ def unwrap_records(spark: SparkSession, folder: str) -> DataFrame:
     return responses.unwrap_records(_responses(spark, folder))
 
 
-def build_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger row of each ingestion run, its checkpoint stopping at the first failed window."""
-    return responses.ledger_rows(_responses(spark, folder))
+def build_ledger_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Append the new complaints of all runs to ``output/store``, and only then each run's row to ``output/ledger``.
+
+    A run's checkpoint stops at its first failed window.  A run that the ledger holds already
+    isn't entered again.  Returns the ledger.
+    """
+    base = output or run_folder(spark, "run_ledger")
+    answers = responses.classified(_responses(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = responses.unwrap_records(answers, keep=["fetched_at"])
+        best = appending.first_versions(records, ["fetched_at", "response_id", "position"], ["batch_name"])
+        append_new(best, store(spark, folder), f"{base}/store", F.concat("batch_name", F.lit(".json")))
+        rows = responses.ledger_rows(answers)
+        entered = read_written(spark, f"{base}/ledger", "run_id string")
+        rows.join(entered, rows["run_id"].eqNullSafe(entered["run_id"]), "left_anti").write.mode("append").parquet(f"{base}/ledger")
+    finally:
+        answers.unpersist()
+    return spark.read.schema(rows.schema).parquet(f"{base}/ledger")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +77,15 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_records(_landing(spark, folder))
 
 
-def corrupt_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files that cannot be read as an array of record objects."""
-    return landing.corrupt_files(_landing(spark, folder))
+def corrupt_landing_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Landing files that cannot be read as an array of record objects, set aside with their text at ``output``.
+
+    A file that is set aside already isn't added again.  Returns the files without their text.
+    """
+    target = output or f"{run_folder(spark, 'quarantine')}/landing_files"
+    corrupt = landing.corrupt_files(_landing(spark, folder), keep=["content"])
+    corrupt.join(read_written(spark, target, "file_id bigint"), "file_id", "left_anti").write.mode("append").parquet(target)
+    return spark.read.schema(corrupt.schema).parquet(target).drop("content")
 
 
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

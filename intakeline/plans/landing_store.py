@@ -26,12 +26,12 @@ def write_landing_files(responses_df: DataFrame, landing_dir: str, manifest_path
     """
     written = files.write_named_files(appending.latest_batch_files(responses_df), landing_dir)
     written.write.mode("append").parquet(manifest_path)
-    paths = [r["path"] for r in written.sparkSession.read.parquet(manifest_path).select("path").distinct().collect()]
     spark = responses_df.sparkSession
-    if not paths:
+    manifest = spark.read.parquet(manifest_path).select("file_name")
+    if manifest.isEmpty():
         return spark.createDataFrame([], "batch_name string, position int, " + ", ".join(f"{n} string" for n in RECORD_FIELDS))
-    back = files.read_whole_files(spark, paths).withColumn("file_id", F.lit(None).cast("bigint"))
-    records = landing.read_records(back)
+    back = files.read_whole_files(spark, landing_dir).join(manifest, "file_name", "left_semi")
+    records = landing.read_records(back.withColumn("file_id", F.lit(None).cast("bigint")))
     return records.select(F.regexp_replace("file_name", r"\.json$", "").alias("batch_name"), "position", *RECORD_FIELDS)
 
 

@@ -93,8 +93,8 @@ def load_folder(spark: SparkSession, landing_folder: str, existing_store: DataFr
     already isn't added.  Files that aren't an array of objects are copied to
     ``work/corrupt``; the folder itself stays as it is.
     """
-    found = files.read_whole_files(spark, f"{landing_folder}/*.json").withColumn("file_id", F.lit(None).cast("bigint"))
-    parsed = landing.parsed(found).persist(StorageLevel.MEMORY_AND_DISK)
+    found = files.read_whole_files(spark, f"{landing_folder}/*.json").unionByName(files.read_empty_files(spark, landing_folder, ".json"))
+    parsed = landing.parsed(found.withColumn("file_id", F.lit(None).cast("bigint"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_named_files(parsed.where("NOT readable"), f"{work}/corrupt").write.mode("append").parquet(f"{work}/corrupt_manifest")
         best = appending.first_versions(landing.read_records(parsed), ["file_name", "position"], ["file_name"])

@@ -75,12 +75,34 @@ def write_named_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per file: file_name, path, written_at (modification time) and the whole text."""
-    reader = spark.read.format("text").option("wholetext", True)
-    df = reader.load(paths)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("content"),
+    """One row per file that isn't empty: file_name, path, written_at (modification time) and the whole text."""
+    return as_texts(spark.read.format("binaryFile").load(paths))
+
+
+def read_empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """The files of 0 bytes under ``folder``, which Spark's file sources leave out, in the form of ``read_whole_files``."""
+    from intakeline.session import make_importable_on_workers
+
+    make_importable_on_workers(spark)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(folder)
+        for _ in batches:
+            listed = filesystem.get_file_info(fs.FileSelector(base))
+            found = [f for f in listed if f.is_file and f.size == 0 and f.base_name.endswith(ending) and f.base_name[0] not in "._"]
+            rows = [(f.base_name, f"{folder.rstrip('/')}/{f.base_name}", pd.Timestamp(f.mtime), "") for f in found]
+            yield pd.DataFrame(rows, columns=["file_name", "path", "written_at", "content"])
+
+    return spark.range(1, numPartitions=1).mapInPandas(find, "file_name string, path string, written_at timestamp, content string")
+
+
+def as_texts(files: DataFrame) -> DataFrame:
+    """Rows of Spark's binary file source, batch or stream, as named texts."""
+    return files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "path",
+        F.col("modificationTime").alias("written_at"),
+        F.col("content").cast("string").alias("content"),
     )

@@ -7,8 +7,10 @@ restarted query reads only files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from intakeline.sources.files import as_texts
 from intakeline.sources.tables import table_path
 
 
@@ -35,15 +37,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def landing_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landing JSON files as rows (file_id, file_name, written_at, content), one row per file."""
-    from pyspark.sql import functions as F
-
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(folder)
-    return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("content"),
-    )
+    return as_texts(reader.load(folder)).select(F.xxhash64("path").alias("file_id"), "file_name", "written_at", "content")

@@ -20,3 +20,13 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql(spark, tables, name):
     assert_same(getattr(ingestion, name)(spark, tables), tables, sql_text(name))
+
+
+def test_repeated_runs_enter_ledger_and_quarantine_once(spark, tables, scratch):
+    for _ in range(2):
+        ledger = ingestion.build_ledger_rows(spark, tables, output=scratch)
+        corrupt = ingestion.corrupt_landing_files(spark, tables, output=f"{scratch}/corrupt")
+    assert_same(ledger, tables, sql_text("build_ledger_rows"))
+    assert_same(corrupt, tables, sql_text("corrupt_landing_files"))
+    assert not spark.read.parquet(f"{scratch}/store").isEmpty()
+    assert spark.read.parquet(f"{scratch}/corrupt").where("length(content) = n_chars").count() == corrupt.count()

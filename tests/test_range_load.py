@@ -56,11 +56,16 @@ def test_folder_load_reports_each_file_and_repeats_nothing(spark, scratch):
         "a.json": '[{"complaint_id": "1"}, {"complaint_id": "old"}]',
         "c.json": "[]",
         "d.json": '[{"complaint_id": "3"}',
+        "e f%20.json": '[{"complaint_id": "4"}]',
+        "g.json": "",
     }
     for name, content in contents.items():
         with open(f"{folder}/{name}", "w") as out:
             out.write(content)
     load = partial(range_load.load_folder, spark, folder, _stored(spark, "old"), scratch, f"{scratch}/store")
-    assert sorted(tuple(r) for r in load().collect()) == [("a.json", "loaded", 2, 1), ("b.json", "loaded", 3, 1), ("c.json", "empty", 0, 0), ("d.json", "corrupt", 0, 0)]
+    assert sorted(tuple(r) for r in load().collect()) == [
+        ("a.json", "loaded", 2, 1), ("b.json", "loaded", 3, 1), ("c.json", "empty", 0, 0), ("d.json", "corrupt", 0, 0),
+        ("e f%20.json", "loaded", 1, 1), ("g.json", "corrupt", 0, 0),
+    ]
     assert load().selectExpr("sum(n_appended)").first()[0] == 0
-    assert os.listdir(f"{scratch}/corrupt") == ["d.json"] and len(os.listdir(folder)) == 4
+    assert sorted(os.listdir(f"{scratch}/corrupt")) == ["d.json", "g.json"] and len(os.listdir(folder)) == 6
