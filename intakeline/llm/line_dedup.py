@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intakeline.llm.common_keys import with_group_value
 from intakeline.llm.quality_rules import BLANKS
 from intakeline.session import run_folder
 
@@ -48,8 +49,9 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def _name(rows: DataFrame, by: list[str]) -> DataFrame:
     """Name each run after the first one equal to it in ``by``; runs that occur once are left out."""
-    first = rows.groupBy(by).agg(F.min(F.struct("doc", "place")).alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(first, by).drop(*by)
+    first = rows.groupBy(by).agg(F.min(F.struct("doc", "place")).alias("name"), F.count("*").alias("n")).where("n > 1")
+    own = F.struct("doc", "place") if by[0] == "left" else F.xxhash64("doc", "place")
+    return with_group_value(rows, first, by, "name", own).where("name IS NOT NULL")
 
 
 def repeated_runs(docs: DataFrame, folder: str, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -29,11 +29,14 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeline.llm.common_keys import with_group_value
 from intakeline.session import run_folder
 
 BLOCK_LINES = 3000
 #: Neighbouring records are read together up to this many bytes.
 READ_BYTES = 4 << 20
+#: Most bytes that a task is given to read back.
+TASK_BYTES = 128 << 20
 
 CAPTURES = "url_key string, page_id long, archive string, start long, size long"
 DIRECTORY = "first_key string, last_key string, file string, start long, size long, n long"
@@ -85,8 +88,8 @@ def with_responses(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and ``refers_to``, NULL for pages whose payload is to be stored."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns({"_sha": F.sha1("payload"), "_size": F.length("payload")})
-    kept = rows.where(F.col("_size") >= least_bytes).groupBy("_sha").agg(F.max("page_id").alias("_kept"), F.count("*").alias("_n"))
-    joined = rows.join(kept.where("_n > 1").drop("_n"), "_sha", "left")
+    kept = rows.where(F.col("_size") >= least_bytes).groupBy("_sha").agg(F.max("page_id").alias("_kept"), F.count("*").alias("n"))
+    joined = with_group_value(rows, kept.where("n > 1 AND _kept IS NOT NULL"), ["_sha"], "_kept", F.xxhash64("page_id", "url").cast("string"))
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("_kept")), None).otherwise(F.col("_kept"))
     return joined.select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
@@ -151,6 +154,13 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     return captures.sparkSession.read.parquet(f"{folder}/directory")
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Tasks for reading the ranges of ``rows``: by their bytes, not by those of the rows that name them."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    share = min(TASK_BYTES, max(READ_BYTES, total // rows.sparkSession.sparkContext.defaultParallelism))
+    return max(1, -(-total // share))
+
+
 def _read_range(store: pafs.FileSystem, path: str, start: int, size: int) -> bytes:
     with store.open_input_file(path) as file:
         return file.read_at(size, start)
@@ -175,7 +185,7 @@ def all_captures(directory: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 yield _as_captures(_block_lines(store, root, row))
 
-    return directory.repartition("file", "start").mapInArrow(read, CAPTURES)
+    return directory.repartition(_tasks(directory), "file", "start").mapInArrow(read, CAPTURES)
 
 
 def find_captures(directory: DataFrame, folder: str, urls: list[str]) -> DataFrame:
@@ -231,8 +241,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, schema=_RECORDS)
                 k = stop
 
-    # Ranges of a file stay together and in order, and a large file is shared among tasks.
-    near = captures.repartition("archive", F.floor(F.col("start") / (64 << 20))).sortWithinPartitions("archive", "start")
+    # Neighbouring records stay together and in order, and a large file is shared among tasks.
+    near = captures.repartition(_tasks(captures), "archive", F.floor(F.col("start") / READ_BYTES)).sortWithinPartitions("archive", "start")
     return near.select("archive", "start", "size").mapInArrow(read, RECORDS)
 
 
