@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from intakeline.llm.textbytes import blocks, mix
 
 SPACE = "▁"
-#: Words with more characters than this are merged one by one with a heap.
-LONG_WORD = 64
+#: Words with more characters than this are merged one by one with a heap: a round passes over a
+#: whole word for one merge, so its time grows with the square of the length.
+LONG_WORD = 1000
 #: Words remembered by a Python worker before it starts afresh (about 60 bytes each).
 REMEMBERED = 1_000_000
 _NO_RANK = np.iinfo(np.int32).max

@@ -13,7 +13,7 @@ from tests.llm.texts import ODD, made_up_texts
 def test_ids_and_texts_equal_the_library(spark):
     path = piece_codec.default_model()
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = ODD + made_up_texts(8, 60) + ["aaaa" * 50 + "b" * 100, " \n  x   y", "ﬁ ½ ①", "the the  the"]
+    texts = ODD + made_up_texts(8, 60) + ["aaaa" * 50 + "b" * 100, "somelongwords" * 70, "somelongwords" * 80, " \n  x   y", "ﬁ ½ ①", "the the  the"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     encoded = piece_codec.encode(docs, path)
     ids = {r.doc_id: r.ids for r in encoded.collect()}
