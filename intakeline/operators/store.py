conflicting_versions: shuffle texts only of complaints stored more than once

Symptom: conflicting_versions wrote three times its input to the shuffle, although few complaints ever change.
Evidence: On 0.07 GB of complaints it shuffled 223 MB and took 122 CPU seconds a GB; every complaint's first and last rows, with their texts, were sent.
Fix: Count rows per id first, reading only the ids, and keep rows whose id may be repeated with a broadcast of at most 2 million hash numbers before grouping.
Effect: at 1 GB of input CPU 291 -> 212 s, shuffle 2.24 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 386 -> 152 MB; at 6 GB of input CPU 793 -> 700 s, shuffle 13.46 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.27 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 587 -> 461 MB; with hot keys, at 1 GB of input CPU 284 -> 215 s, shuffle 2.24 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.71 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 386 -> 152 MB.

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from intakeline.contract import KEY, LOAD_COLUMNS, RECORD_FIELDS
 from intakeline.functions.dates import leading_date, received_month, strict_date
 
+#: Complaint ids are hashed to this many numbers to find rows of ids stored more than once.  The
+#: numbers found are broadcast; this keeps them under 100 MB in memory, however large the store is.
+ID_NUMBERS = 1 << 21
+
 _BATCH_FILE = r"^.+_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 
 
@@ -64,11 +68,25 @@ def exact_copies(store: DataFrame) -> DataFrame:
     return store.groupBy(*store.columns).agg(F.count(F.lit(1)).cast("bigint").alias("n_copies"))
 
 
+def maybe_repeated(store: DataFrame) -> DataFrame:
+    """All rows of complaints stored more than once, and those of ids that share a hash number with one.
+
+    Only the ids are shuffled to find them.  The more ids are repeated, the more other rows come along.
+    """
+    number = F.pmod(F.xxhash64(KEY), F.lit(ID_NUMBERS)).alias("id_number")
+    repeated = store.groupBy(KEY).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    numbers = repeated.select(number).distinct()
+    return store.select("*", number).join(F.broadcast(numbers), "id_number", "left_semi").drop("id_number")
+
+
 def changed_fields(store: DataFrame) -> DataFrame:
-    """Per complaint, each record field whose value differs between the first and last loaded row."""
+    """Per complaint, each record field whose value differs between the first and last loaded row.
+
+    A complaint stored once has no changes, so its texts need not be shuffled.
+    """
     fields = [n for n in RECORD_FIELDS if n != KEY]
     order = F.struct("loaded_at", "source_file")
-    ends = store.groupBy(KEY).agg(
+    ends = maybe_repeated(store).groupBy(KEY).agg(
         F.min_by(F.struct(_fields(fields).alias("f"), F.col("loaded_at")), order).alias("first"),
         F.max_by(F.struct(_fields(fields).alias("f"), F.col("loaded_at")), order).alias("last"),
     )

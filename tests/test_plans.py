@@ -62,6 +62,14 @@ def test_keyed_append_reads_only_store_ids(spark, sf0001):
     assert any("GreaterThanOrEqual(complaint_id" in line and "LessThanOrEqual(complaint_id" in line for line in pushed)
 
 
+def test_changed_fields_shuffle_only_repeated_complaints(spark, sf0001):
+    text = plan_text(store.conflicting_versions(spark, sf0001))
+    assert "ReadSchema: struct<complaint_id:string>" in text
+    # The texts are filtered by a broadcast before they are grouped.
+    assert "BroadcastHashJoin LeftSemi BuildRight" in text
+    assert "SortMergeJoin" not in text
+
+
 def test_keyed_sample_ignores_partitioning(spark, sf0001):
     from intakeline.operators.split import sample_rows
 
